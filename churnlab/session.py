@@ -66,3 +66,26 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``churnlab`` importable in Python workers (for Arrow UDFs).
+
+    Where the package is installed on every executor this is a no-op in effect;
+    otherwise a zip of the package is added with ``addPyFile``, which Spark
+    distributes to executors itself.  Done once per SparkContext.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="churnlab-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "churnlab"), "zip",
+                                  root_dir=os.path.dirname(pkg), base_dir="churnlab")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
