@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Inputs whose planned size is at most this fit one range without counting them.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
 _SAMPLE_PER_BUCKET = 32
 _BUCKET = "_range_bucket"
 _KEY = "_order_key"
@@ -68,6 +70,18 @@ def order_key(sorts: list[Sort], groups: list[str] | None = None) -> Column:
     return F.struct(*fields)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (an upper bound; no job is run).
+
+    Over written tables it is close to the file size; over joins it grows to
+    the product of the inputs, so large or joined inputs take the counted path.
+    """
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
+
+
 def _literal_struct(row, dtype: T.StructType) -> Column:
     return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
                       for v, f in zip(row, dtype.fields)])
@@ -86,6 +100,8 @@ def with_range_bucket(df: DataFrame, sorts: list[Sort], groups: list[str] | None
                       seed: int = 17) -> tuple[DataFrame, int]:
     """Add the order key and a range number consistent with the order."""
     keyed = df.withColumn(_KEY, order_key(sorts, groups))
+    if rows_per_bucket >= DEFAULT_ROWS_PER_BUCKET and estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        return keyed.withColumn(_BUCKET, F.lit(0)), 1
     n = keyed.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if buckets == 1:

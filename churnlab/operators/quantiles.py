@@ -40,9 +40,10 @@ def exact_quantiles(df: DataFrame, value: str, levels: list[float],
                       .cast("double").alias("quantile"))
 
 
-def quantile_values(df: DataFrame, value: str, levels: list[float],
+def quantile_values(df: DataFrame, value: str, levels: list[float], tiebreak: str | None = None,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> list[float | None]:
     """Quantiles of one ungrouped column, returned to the driver (one per level)."""
     rows = {r["q"]: r["quantile"] for r in
-            exact_quantiles(df, value, levels, rows_per_bucket=rows_per_bucket).collect()}
+            exact_quantiles(df, value, levels, tiebreak=tiebreak,
+                            rows_per_bucket=rows_per_bucket).collect()}
     return [rows.get(float(q)) for q in levels]

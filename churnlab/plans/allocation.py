@@ -21,7 +21,7 @@ from churnlab.operators.allocate import (MONEY, SEGMENT_NAMES, check_budget, cla
 from churnlab.operators.ordered import asc, desc, running_totals
 from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, candidates,
-                                   materialize)
+                                   materialize, reuse)
 from churnlab.sources.tables import read_table
 from churnlab.functions.stats import normal_quantile
 
@@ -46,8 +46,8 @@ def risk_adjusted_uplift(spark: SparkSession, root: str, confidence: float = 0.8
 
 def scenario_net_value(spark: SparkSession, root: str) -> DataFrame:
     """Per candidate net value under base, optimistic, pessimistic and best-case views."""
-    cand = materialize(candidates(spark, root))
-    q80 = quantile_values(cand, "clv", [0.8])[0]
+    cand = candidates(spark, root)
+    q80 = quantile_values(cand, "clv", [0.8], tiebreak="customerID")[0]
     scen = F.array(
         F.struct(F.lit("base").alias("scenario"), F.lit(1.0).alias("multiplier")),
         F.struct(F.lit("optimistic").alias("scenario"), F.lit(1.2).alias("multiplier")),
@@ -73,15 +73,18 @@ def budget_check(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET)
         (F.col("total_value") * 0.2).alias("suggested_budget"))
 
 
-def _ranked(spark, root, **kw) -> DataFrame:
-    return materialize(greedy_order(candidates(spark, root, **kw)))
+def _ranked(spark, root) -> DataFrame:
+    """Greedy-ordered profitable candidates, built once per session and input."""
+    return reuse(spark, ("greedy_order", root), root,
+                 ("uplift_scores", "survival_scores", "telco_customers"),
+                 lambda: greedy_order(candidates(spark, root)))
 
 
 def greedy_allocate_job(spark: SparkSession, root: str,
                         budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Greedy prefix by value per unit cost within the budget."""
     budget = check_budget(budget)
-    ranked = greedy_order(candidates(spark, root))
+    ranked = _ranked(spark, root)
     return greedy_select(ranked, budget).select(
         "customerID", "position", "tenure_segment", "treatment_cost", "incremental_value",
         "bang_per_buck", "cumulative_cost")
@@ -103,7 +106,7 @@ def segment_top_up_job(spark: SparkSession, root: str, budget: float = DEFAULT_B
 def optimal_allocate_job(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET,
                          minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """Exact best list within the budget holding a minimum per segment."""
-    cand = materialize(candidates(spark, root))
+    cand = candidates(spark, root)
     return optimal_allocate(cand, budget, minimum).select(
         "customerID", "tenure_segment", "treatment_cost", "incremental_value", "status")
 
@@ -170,7 +173,12 @@ def budget_sweep(spark: SparkSession, root: str, budgets: list[float] | None = N
     running sums in windows for all budgets at once.
     """
     budgets = budgets or SWEEP_BUDGETS
-    cand = materialize(candidates(spark, root))
+    cand = candidates(spark, root)
+    return sweep_table(spark, cand, budgets, minimum)
+
+
+def sweep_table(spark: SparkSession, cand: DataFrame, budgets: list[float],
+                minimum: int) -> DataFrame:
     rows = _sweep(spark, cand, budgets, minimum)
     return spark.createDataFrame([tuple(r[f.name] for f in SWEEP_SCHEMA.fields) for r in rows],
                                  SWEEP_SCHEMA)
@@ -191,8 +199,12 @@ def scenario_analysis(spark: SparkSession, root: str, budget: float = DEFAULT_BU
     The scenarios are stacked as a column and ranked in one grouped pass.
     """
     budget = check_budget(budget)
-    cand = materialize(candidates(spark, root))
-    q80 = quantile_values(cand, "clv", [0.8], ) [0]
+    return scenario_table(candidates(spark, root), budget)
+
+
+def scenario_table(cand: DataFrame, budget: float) -> DataFrame:
+    """Scenario rows for candidates ``cand`` at one budget (see scenario_analysis)."""
+    q80 = quantile_values(cand, "clv", [0.8], tiebreak="customerID")[0]
     tau, cost = F.col("tau_hat"), F.col("treatment_cost")
     variants = {
         "base": (tau, cost, F.lit(True)),
@@ -235,7 +247,12 @@ def method_comparison(spark: SparkSession, root: str, budget: float = DEFAULT_BU
                       minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """Greedy-with-top-up against exact allocation at one budget, with wall times."""
     budget = check_budget(budget)
-    cand = materialize(candidates(spark, root))
+    return compare_methods(spark, candidates(spark, root), budget, minimum)
+
+
+def compare_methods(spark: SparkSession, cand: DataFrame, budget: float,
+                    minimum: int) -> DataFrame:
+    """Greedy-with-top-up and exact rows for candidates ``cand`` at one budget."""
     t0 = time.perf_counter()
     greedy = roi_metrics(segment_top_up(materialize(greedy_order(cand)), budget, minimum)).first()
     t1 = time.perf_counter()

@@ -96,7 +96,7 @@ def selection_overlay(spark: SparkSession, root: str, budget: float = DEFAULT_BU
 
 def spend_gain_curve(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
     """Share of value against share of spend in greedy order, marking the actual spend."""
-    cand = materialize(candidates(spark, root))
+    cand = candidates(spark, root)
     ranked = materialize(running_totals(
         profitable(cand), [desc("bang_per_buck"), asc("customerID")],
         {"cumulative_cost": F.col("treatment_cost").cast(MONEY),
@@ -117,13 +117,13 @@ def spend_gain_curve(spark: SparkSession, root: str, budget: float = DEFAULT_BUD
 
 def _quantile_edges(df: DataFrame, value: str, tiebreak: str = "customerID") -> list[float]:
     levels = [i / 10 for i in range(11)]
-    vals = quantile_values(df.select(value, tiebreak), value, levels)
+    vals = quantile_values(df.select(value, tiebreak), value, levels, tiebreak=tiebreak)
     return sorted({v for v in vals if v is not None})
 
 
 def uplift_decile_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean uplift, CLV and value per value decile of uplift among candidates."""
-    cand = materialize(candidates(spark, root))
+    cand = candidates(spark, root)
     edges = _quantile_edges(cand, "tau_hat")
     b = value_bin(F.col("tau_hat"), F.array(*[F.lit(e) for e in edges]))
     return cand.withColumn("bin", b).groupBy("bin").agg(
@@ -275,7 +275,7 @@ def campaign_report(spark: SparkSession, root: str, budget: float = DEFAULT_BUDG
                     minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """One-row summary of a planning run, also written as JSON."""
     budget = check_budget(budget)
-    cand = materialize(candidates(spark, root))
+    cand = candidates(spark, root)
     row = campaign_report_row(spark, cand, budget, minimum)
     df = spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
     write_json_report(spark, df, "campaign_report", f"budget={budget:g}")
@@ -291,7 +291,7 @@ def plan_campaign(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
     there are no candidates.
     """
     budget = check_budget(budget)
-    cand = materialize(candidates(spark, root, run_id, model))
+    cand = candidates(spark, root, run_id, model)
     lst = materialize(crm_list(plan_selection(cand, budget, minimum)))
     if write:
         base = ("plan_campaign", f"run={run_id}", f"model={model}", f"budget={budget:g}")

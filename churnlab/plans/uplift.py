@@ -224,7 +224,8 @@ def effect_by_rules(spark: SparkSession, root: str) -> DataFrame:
     v = rule_value_score(cust).select("customerID", "value")
     base = baseline_churn(cust).select("customerID", "base_churn_probability")
     rows = materialize(rows.join(v, "customerID").join(base, "customerID"))
-    q30, q80 = quantile_values(rows.select("value", "customerID"), "value", [0.3, 0.8])
+    q30, q80 = quantile_values(rows.select("value", "customerID"), "value", [0.3, 0.8],
+                               tiebreak="customerID")
     val, t, u = F.col("value"), F.col("tenure"), F.col("usage_intensity")
     c, m = F.col("market_competition"), F.col("is_monthly_contract")
     # Later rules overwrite earlier ones, so the chain is written last rule first.

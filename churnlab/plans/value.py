@@ -48,8 +48,10 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 def quadrants(spark: SparkSession, root: str) -> DataFrame:
     rows = materialize(value_rows(spark, root).select("customerID", "risk_score",
                                                       "predicted_clv", "Churn"))
-    mr = quantile_values(rows.select("risk_score", "customerID"), "risk_score", [0.5])[0]
-    mv = quantile_values(rows.select("predicted_clv", "customerID"), "predicted_clv", [0.5])[0]
+    mr = quantile_values(rows.select("risk_score", "customerID"), "risk_score", [0.5],
+                         tiebreak="customerID")[0]
+    mv = quantile_values(rows.select("predicted_clv", "customerID"), "predicted_clv", [0.5],
+                         tiebreak="customerID")[0]
     hr = F.col("risk_score") > F.lit(mr)
     hv = F.col("predicted_clv") >= F.lit(mv)
     seg = F.when(F.col("risk_score").isNull() | F.col("predicted_clv").isNull(),
