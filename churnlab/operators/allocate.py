@@ -307,7 +307,9 @@ def solve_knapsack(ranked_by_class: DataFrame, budgets: list[float], minimum: in
 
 def optimal_allocate(candidates: DataFrame, budget: float = 50000.0, minimum: int = 1,
                      fallback: str = "top_up",
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     by_class: DataFrame | None = None,
+                     ranked: DataFrame | None = None) -> DataFrame:
     """Highest total net value within the budget, at least ``minimum`` per segment.
 
     Returns the selected candidate rows with ``status`` 'optimal'.  When the
@@ -316,13 +318,24 @@ def optimal_allocate(candidates: DataFrame, budget: float = 50000.0, minimum: in
     top-up, ``'greedy'`` the plain greedy list.
     """
     budget = check_budget(budget)
-    by_class = class_order(candidates, rows_per_bucket)
+    if by_class is None:
+        by_class = class_order(candidates, rows_per_bucket)
     sol = solve_knapsack(by_class, [budget], minimum, rows_per_bucket)[0]
+    return selection_of(sol, candidates, by_class, fallback, minimum, rows_per_bucket, ranked)
+
+
+def selection_of(sol: KnapsackSolution, candidates: DataFrame, by_class: DataFrame,
+                 fallback: str = "top_up", minimum: int = 1,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 ranked: DataFrame | None = None) -> DataFrame:
+    """Rows of a solved allocation, or of the fallback list when it was infeasible."""
+    budget = sol.budget
     if sol.status == "optimal":
         cols = candidates.columns
         return (by_class.where(_class_filter(sol.counts)).select(*cols)
                 .withColumn("status", F.lit("optimal")))
-    ranked = greedy_order(candidates, rows_per_bucket)
+    if ranked is None:
+        ranked = greedy_order(candidates, rows_per_bucket)
     if fallback == "greedy":
         lst = greedy_select(ranked, budget)
     else:

@@ -73,11 +73,19 @@ def budget_check(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET)
         (F.col("total_value") * 0.2).alias("suggested_budget"))
 
 
-def _ranked(spark, root) -> DataFrame:
+SCORE_INPUTS = ("uplift_scores", "survival_scores", "telco_customers")
+
+
+def _ranked(spark, root, run_id: str = "2026-12-u1", model: str = "dr_learner") -> DataFrame:
     """Greedy-ordered profitable candidates, built once per session and input."""
-    return reuse(spark, ("greedy_order", root), root,
-                 ("uplift_scores", "survival_scores", "telco_customers"),
-                 lambda: greedy_order(candidates(spark, root)))
+    return reuse(spark, ("greedy_order", root, run_id, model), root, SCORE_INPUTS,
+                 lambda: greedy_order(candidates(spark, root, run_id, model)))
+
+
+def _by_class(spark, root, run_id: str = "2026-12-u1", model: str = "dr_learner") -> DataFrame:
+    """Profitable candidates ranked within their segment, built once per session and input."""
+    return reuse(spark, ("class_order", root, run_id, model), root, SCORE_INPUTS,
+                 lambda: class_order(candidates(spark, root, run_id, model)))
 
 
 def greedy_allocate_job(spark: SparkSession, root: str,
@@ -107,7 +115,8 @@ def optimal_allocate_job(spark: SparkSession, root: str, budget: float = DEFAULT
                          minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """Exact best list within the budget holding a minimum per segment."""
     cand = candidates(spark, root)
-    return optimal_allocate(cand, budget, minimum).select(
+    return optimal_allocate(cand, budget, minimum, by_class=_by_class(spark, root),
+                            ranked=_ranked(spark, root)).select(
         "customerID", "tenure_segment", "treatment_cost", "incremental_value", "status")
 
 
@@ -117,9 +126,9 @@ def roi_metrics_job(spark: SparkSession, root: str, budget: float = DEFAULT_BUDG
     return roi_metrics(top_up_list(spark, root, budget, minimum))
 
 
-def _sweep(spark: SparkSession, cand: DataFrame, budgets: list[float],
-           minimum: int) -> list[dict]:
-    ranked = materialize(greedy_order(cand))
+def _sweep(spark: SparkSession, cand: DataFrame, budgets: list[float], minimum: int,
+           ranked: DataFrame | None = None, by_class: DataFrame | None = None) -> list[dict]:
+    ranked = ranked if ranked is not None else materialize(greedy_order(cand))
     aggs = []
     for i, b in enumerate(budgets):
         inside = F.col("cumulative_cost") <= F.lit(b)
@@ -137,7 +146,7 @@ def _sweep(spark: SparkSession, cand: DataFrame, budgets: list[float],
                          customers=int(g[f"c{i}"]), total_cost=cost, net_value=gross - cost,
                          roi_ratio=(gross - cost) / cost if cost else 0.0,
                          **{f"n_{s}": int(g[f"n{i}_{s}"]) for s in SEGMENT_NAMES}))
-    by_class = materialize(class_order(cand))
+    by_class = by_class if by_class is not None else materialize(class_order(cand))
     for sol in solve_knapsack(by_class, budgets, minimum):
         if sol.status == "optimal":
             cost, gross = sol.total_cost, sol.gross_value
@@ -174,12 +183,12 @@ def budget_sweep(spark: SparkSession, root: str, budgets: list[float] | None = N
     """
     budgets = budgets or SWEEP_BUDGETS
     cand = candidates(spark, root)
-    return sweep_table(spark, cand, budgets, minimum)
+    return sweep_table(spark, cand, budgets, minimum, _ranked(spark, root), _by_class(spark, root))
 
 
-def sweep_table(spark: SparkSession, cand: DataFrame, budgets: list[float],
-                minimum: int) -> DataFrame:
-    rows = _sweep(spark, cand, budgets, minimum)
+def sweep_table(spark: SparkSession, cand: DataFrame, budgets: list[float], minimum: int,
+                ranked: DataFrame | None = None, by_class: DataFrame | None = None) -> DataFrame:
+    rows = _sweep(spark, cand, budgets, minimum, ranked, by_class)
     return spark.createDataFrame([tuple(r[f.name] for f in SWEEP_SCHEMA.fields) for r in rows],
                                  SWEEP_SCHEMA)
 
@@ -247,16 +256,19 @@ def method_comparison(spark: SparkSession, root: str, budget: float = DEFAULT_BU
                       minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """Greedy-with-top-up against exact allocation at one budget, with wall times."""
     budget = check_budget(budget)
-    return compare_methods(spark, candidates(spark, root), budget, minimum)
+    return compare_methods(spark, candidates(spark, root), budget, minimum,
+                           _ranked(spark, root), _by_class(spark, root))
 
 
-def compare_methods(spark: SparkSession, cand: DataFrame, budget: float,
-                    minimum: int) -> DataFrame:
+def compare_methods(spark: SparkSession, cand: DataFrame, budget: float, minimum: int,
+                    ranked: DataFrame | None = None,
+                    by_class: DataFrame | None = None) -> DataFrame:
     """Greedy-with-top-up and exact rows for candidates ``cand`` at one budget."""
     t0 = time.perf_counter()
-    greedy = roi_metrics(segment_top_up(materialize(greedy_order(cand)), budget, minimum)).first()
+    ranked = ranked if ranked is not None else materialize(greedy_order(cand))
+    greedy = roi_metrics(segment_top_up(ranked, budget, minimum)).first()
     t1 = time.perf_counter()
-    opt_list = optimal_allocate(cand, budget, minimum)
+    opt_list = optimal_allocate(cand, budget, minimum, by_class=by_class, ranked=ranked)
     opt = roi_metrics(opt_list).first()
     status = opt_list.select("status").limit(1).collect()
     status = status[0][0] if status else "optimal"

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlab.operators.allocate import join_candidates, require_rows
-from churnlab.session import checkpoint_dir
+from churnlab.session import checkpoint_dir, materialize
 from churnlab.sources.clean import distinct_customers
 from churnlab.sources.tables import read_table, table_path
 
@@ -54,19 +54,6 @@ def customers(spark: SparkSession, root: str) -> DataFrame:
                  lambda: distinct_customers(read_table(spark, root, "telco_customers")))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Used for intermediates that several passes read (for example ranked
-    candidates): they are computed once, and a lost executor re-reads the
-    written files instead of recomputing the whole chain.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/churnlab-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def candidates(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
                model: str = UPLIFT_MODEL, mode: str = "relative",
                keep_se: bool = False, check: bool = True) -> DataFrame:

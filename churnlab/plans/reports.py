@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from churnlab.functions.bins import value_bin
 from churnlab.functions.hashing import hash_rank_key
-from churnlab.operators.allocate import (MONEY, check_budget, greedy_order, greedy_select,
-                                         optimal_allocate, profitable, roi_metrics,
-                                         segment_top_up, value_segments)
+from churnlab.operators.allocate import (MONEY, KnapsackSolution, check_budget, profitable,
+                                         roi_metrics, segment_top_up, selection_of,
+                                         solve_knapsack, value_segments)
 from churnlab.operators.ordered import asc, dense_rank_desc, desc, running_totals
 from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, UPLIFT_MODEL,
@@ -22,7 +22,7 @@ from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, UPLIFT_MODEL
 from churnlab.session import output_dir
 from churnlab.sources.clean import dedupe_scores
 from churnlab.sources.tables import read_table
-from churnlab.plans.allocation import top_up_list
+from churnlab.plans.allocation import _by_class, _ranked, top_up_list
 
 
 def _top_up_with_candidates(spark, root, budget=DEFAULT_BUDGET, minimum=DEFAULT_MINIMUM):
@@ -231,28 +231,31 @@ def crm_list(selection: DataFrame) -> DataFrame:
     return ranked.withColumn("treatment_recommendation", F.lit("target")).select(*CRM_COLUMNS)
 
 
-def plan_selection(cand: DataFrame, budget: float, minimum: int) -> DataFrame:
-    return optimal_allocate(cand, budget, minimum, fallback="greedy")
-
-
-def campaign_report_row(spark: SparkSession, cand: DataFrame, budget: float,
-                        minimum: int) -> dict:
-    ranked = materialize(greedy_order(cand))
+def campaign_report_row(spark: SparkSession, cand: DataFrame, budget: float, minimum: int,
+                        ranked: DataFrame, by_class: DataFrame,
+                        solution: KnapsackSolution | None = None) -> dict:
+    """Both methods' results on the same candidates at one budget."""
     top = materialize(segment_top_up(ranked, budget, minimum))
-    g = roi_metrics(top).first()
-    rng = top.agg(F.min("clv"), F.max("clv"), F.min("incremental_value"),
-                  F.max("incremental_value")).first()
-    opt_list = materialize(optimal_allocate(cand, budget, minimum))
-    o = roi_metrics(opt_list).first()
-    st = opt_list.select("status").limit(1).collect()
+    g = top.agg(F.count(F.lit(1)).alias("n"),
+                F.coalesce(F.sum(F.col("treatment_cost").cast(MONEY)).cast("double"),
+                           F.lit(0.0)).alias("c"),
+                F.coalesce(F.sum("incremental_value"), F.lit(0.0)).alias("g"),
+                F.min("clv"), F.max("clv"), F.min("incremental_value"),
+                F.max("incremental_value"), ).first()
+    sol = solution or solve_knapsack(by_class, [budget], minimum)[0]
+    if sol.status == "optimal":
+        o_n, o_cost, o_net, status = sol.customers, sol.total_cost, sol.net_value, "optimal"
+    else:
+        m = roi_metrics(top).first()
+        o_n, o_cost, o_net, status = m["customers"], m["total_cost"], m["net_value"], \
+            "greedy_fallback"
     n_cand = cand.count()
-    return dict(budget=float(budget), candidates=int(n_cand),
-                greedy_customers=int(g["customers"]), greedy_net=float(g["net_value"]),
-                optimal_customers=int(o["customers"]), optimal_net=float(o["net_value"]),
-                net_gain=float(o["net_value"]) - float(g["net_value"]),
-                clv_min=rng[0], clv_max=rng[1], value_min=rng[2], value_max=rng[3],
-                budget_used_pct=100.0 * float(o["total_cost"]) / float(budget),
-                status=st[0][0] if st else "optimal")
+    greedy_net = float(g["g"]) - float(g["c"])
+    return dict(budget=float(budget), candidates=int(n_cand), greedy_customers=int(g["n"]),
+                greedy_net=greedy_net, optimal_customers=int(o_n), optimal_net=float(o_net),
+                net_gain=float(o_net) - greedy_net, clv_min=g[3], clv_max=g[4], value_min=g[5],
+                value_max=g[6], budget_used_pct=100.0 * float(o_cost) / float(budget),
+                status=status)
 
 
 REPORT_SCHEMA = T.StructType([
@@ -273,10 +276,15 @@ def write_json_report(spark: SparkSession, df: DataFrame, *parts: str) -> str:
 
 def campaign_report(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET,
                     minimum: int = DEFAULT_MINIMUM) -> DataFrame:
-    """One-row summary of a planning run, also written as JSON."""
+    """One-row summary of a planning run, also written as JSON.
+
+    The exact solver's segment minimums are met from the start, and the greedy
+    list is topped up; when the minimums cannot be met the exact side reports the
+    topped-up list with status 'greedy_fallback'.
+    """
     budget = check_budget(budget)
-    cand = candidates(spark, root)
-    row = campaign_report_row(spark, cand, budget, minimum)
+    row = campaign_report_row(spark, candidates(spark, root), budget, minimum,
+                              _ranked(spark, root), _by_class(spark, root))
     df = spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
     write_json_report(spark, df, "campaign_report", f"budget={budget:g}")
     return df
@@ -288,16 +296,20 @@ def plan_campaign(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
     """Exact contact list from delivered scores, written as the ranked CRM list.
 
     Also writes the campaign report next to it.  Errors on a budget <= 0 or when
-    there are no candidates.
+    there are no candidates.  When the segment minimums cannot be met, the greedy
+    list is used with status 'greedy_fallback'.
     """
     budget = check_budget(budget)
     cand = candidates(spark, root, run_id, model)
-    lst = materialize(crm_list(plan_selection(cand, budget, minimum)))
+    ranked, by_class = _ranked(spark, root, run_id, model), _by_class(spark, root, run_id, model)
+    sol = solve_knapsack(by_class, [budget], minimum)[0]
+    selection = selection_of(sol, cand, by_class, "greedy", minimum, ranked=ranked)
+    lst = materialize(crm_list(selection))
     if write:
         base = ("plan_campaign", f"run={run_id}", f"model={model}", f"budget={budget:g}")
         lst.orderBy("priority_score", "customerID").write.mode("overwrite").option(
             "header", True).csv(output_dir(spark, *base, "crm_list"))
-        row = campaign_report_row(spark, cand, budget, minimum)
+        row = campaign_report_row(spark, cand, budget, minimum, ranked, by_class, sol)
         rep = spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)],
                                     REPORT_SCHEMA)
         write_json_report(spark, rep, *base, "report")

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.operators.allocate import (MONEY, class_order, greedy_order, solve_knapsack)
+from churnlab.operators.allocate import MONEY, solve_knapsack
 from churnlab.operators.ordered import dense_rank_desc
-from churnlab.plans.allocation import SWEEP_BUDGETS, compare_methods, scenario_table, sweep_table
+from churnlab.plans.allocation import (SWEEP_BUDGETS, _by_class, _ranked, compare_methods,
+                                       scenario_table, sweep_table)
 from churnlab.plans.common import candidates, materialize
 from churnlab.plans.reports import CRM_COLUMNS
 from churnlab.session import output_dir
@@ -67,8 +68,8 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
             for r in reqs:
                 out[r["request_id"]] = (r["request_id"], "optimal", None, 0, 0.0, 0.0, 0.0)
             continue
-        by_class = materialize(class_order(cand))
-        ranked = None
+        by_class = _by_class(spark, root, run_id, model)
+        ranked = _ranked(spark, root, run_id, model)
         lists = []
         by_min: dict[int, list] = defaultdict(list)
         for r in reqs:
@@ -82,8 +83,6 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
                                 sol.gross_value, sol.gross_value - sol.total_cost)
                     lists.append(("optimal", rid, sol.counts, None))
                 else:
-                    if ranked is None:
-                        ranked = materialize(greedy_order(cand))
                     inside = ranked.where(F.col("cumulative_cost") <= float(r["budget"]))
                     m = inside.agg(F.count(F.lit(1)).alias("n"),
                                    F.coalesce(F.sum(F.col("treatment_cost").cast(MONEY)).cast("double"),
@@ -122,13 +121,14 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
             minimum = int(r["min_per_segment"] or 0)
             if r["run_sweep"]:
                 if minimum not in sweeps:
-                    sweeps[minimum] = sweep_table(spark, cand, SWEEP_BUDGETS, minimum)
+                    sweeps[minimum] = materialize(sweep_table(spark, cand, SWEEP_BUDGETS, minimum,
+                                                              ranked, by_class))
                 _write(sweeps[minimum].withColumn("request_id", F.lit(rid).cast("long")), "sweeps")
             if r["run_scenarios"]:
                 _write(scenario_table(cand, budget).withColumn("request_id", F.lit(rid).cast("long")),
                        "scenarios")
             if r["run_comparison"]:
-                _write(compare_methods(spark, cand, budget, minimum)
+                _write(compare_methods(spark, cand, budget, minimum, ranked, by_class)
                        .withColumn("request_id", F.lit(rid).cast("long")), "comparisons")
     rows = [out[r["request_id"]] for r in requests]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -89,3 +89,16 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg), base_dir="churnlab")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used for intermediates that several passes read: they are computed once, a
+    lost executor re-reads the written files instead of recomputing the chain,
+    and later plans see the real (small or large) size of the data.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/churnlab-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
