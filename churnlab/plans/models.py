@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.operators.cox import CoxModel, breslow_baseline, fit_cox, summary_frame
+from churnlab.operators.forest import SurvivalForest, fit_forest, predict_chf, risk_and_survival
 from churnlab.operators.prepare import FeatureEncoder, ONE_HOT
 from churnlab.plans.preparation import Prepared, prepare
-from churnlab.session import output_dir
+from churnlab.session import materialize, output_dir
 from churnlab.sources.tables import NUMERIC_COLUMNS
 
 COX_PENALTY = 0.1
@@ -123,3 +124,72 @@ def cox_scores(spark: SparkSession, root: str, horizon: float = HORIZON) -> Data
 def cox_score(spark: SparkSession, root: str) -> DataFrame:
     """Partial hazard and 6-month survival of every prepared customer."""
     return cox_scores(spark, root).select("customerID", "split", "risk", "survival_6m")
+
+
+# ---------------------------------------------------------------------------
+# Random survival forest
+# ---------------------------------------------------------------------------
+
+_FOREST: dict[str, tuple] = {}
+FOREST_GRID = (6.0, 12.0, 18.0, 24.0)
+
+
+def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Prepared, SurvivalForest]:
+    """Fit (once per session) the survival forest on the prepared train split."""
+    key = f"{root}|{n_trees}|{spark.conf.get('spark.churnlab.output.dir', '')}"
+    if key not in _FOREST:
+        prep = prepare(spark, root)
+        names = survival_features(prep.encoder)
+        train = prep.split("train").select("customerID", "T", "E",
+                                           feature_vector(prep.encoder, names).alias("x"))
+        model = fit_forest(train, F.col("x"), names, n_trees=n_trees)
+        path = output_dir(spark, "models", "survival_forest")
+        spark.createDataFrame(model.splits.astype({"tree": "int32", "node": "int64",
+                                                   "feature": "int32", "bin": "int32"})
+                              if len(model.splits) else [],
+                              "tree int, node long, feature int, bin int, score double") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/splits")
+        model.leaves.write.mode("overwrite").parquet(f"{path}/leaves")
+        _FOREST[key] = (prep, model)
+    return _FOREST[key]
+
+
+def survival_forest_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Split table of the fitted forest: tree, node, feature name, threshold, log-rank score."""
+    _, model = forest_model(spark, root)
+    rows = [(int(r.tree), int(r.node), model.feature_names[int(r.feature)],
+             float(model.thresholds[int(r.feature)][int(r.bin)]), float(r.score))
+            for r in model.splits.itertuples()]
+    return spark.createDataFrame(rows, "tree int, node long, feature string, threshold double, "
+                                       "log_rank double")
+
+
+def forest_scores(spark: SparkSession, root: str) -> DataFrame:
+    prep, model = forest_model(spark, root)
+    names = survival_features(prep.encoder)
+    chf = predict_chf(model, prep.table, feature_vector(prep.encoder, names))
+    scored = risk_and_survival(model, chf, list(FOREST_GRID))
+    return prep.table.select("customerID", "split", "E", "T").join(scored, "customerID")
+
+
+def survival_forest_predict(spark: SparkSession, root: str) -> DataFrame:
+    """Forest risk (summed cumulative hazard) and survival at 6, 12, 18 and 24 months."""
+    return forest_scores(spark, root).drop("E", "T")
+
+
+def survival_modeling(spark: SparkSession, root: str) -> DataFrame:
+    """Cox and forest fitted on train, scored on every split, evaluated per split."""
+    from churnlab.operators.survival_metrics import brier_at_horizon, concordance
+    cox = cox_scores(spark, root).select("customerID", "split", "E", "T",
+                                         F.lit("cox").alias("model"), F.col("risk").alias("risk_score"),
+                                         "survival_6m")
+    forest = forest_scores(spark, root).select("customerID", "split", "E", "T",
+                                               F.lit("forest").alias("model"),
+                                               F.col("risk").alias("risk_score"),
+                                               F.col("survival_6").alias("survival_6m"))
+    scores = materialize(cox.unionByName(forest))
+    scores.write.mode("overwrite").partitionBy("model").parquet(
+        output_dir(spark, "models", "survival_scores"))
+    c = concordance(scores, ["model", "split"])
+    b = brier_at_horizon(scores, ["model", "split"], 6).select("model", "split", "brier")
+    return c.join(b, ["model", "split"]).select("model", "split", "pairs", "c_index", "brier")
