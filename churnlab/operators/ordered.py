@@ -77,7 +77,8 @@ def estimated_bytes(df: DataFrame) -> int:
     the product of the inputs, so large or joined inputs take the counted path.
     """
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else str(size.toString()))
     except Exception:
         return 1 << 62
 
