@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Inputs whose planned size is at most this fit one range without counting them.
 SMALL_INPUT_BYTES = 64 * 1024 * 1024
+# Session settings that override the two thresholds above.
+ROWS_CONF = "spark.churnlab.rowsPerRange"
+SMALL_CONF = "spark.churnlab.singleRangeBytes"
 _SAMPLE_PER_BUCKET = 32
 _BUCKET = "_range_bucket"
 _KEY = "_order_key"
@@ -101,8 +104,13 @@ def with_range_bucket(df: DataFrame, sorts: list[Sort], groups: list[str] | None
                       seed: int = 17) -> tuple[DataFrame, int]:
     """Add the order key and a range number consistent with the order."""
     keyed = df.withColumn(_KEY, order_key(sorts, groups))
-    if rows_per_bucket >= DEFAULT_ROWS_PER_BUCKET and estimated_bytes(df) <= SMALL_INPUT_BYTES:
-        return keyed.withColumn(_BUCKET, F.lit(0)), 1
+    conf = df.sparkSession.conf
+    if rows_per_bucket == DEFAULT_ROWS_PER_BUCKET:
+        rows_per_bucket = int(conf.get(ROWS_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
+        single_range = int(conf.get(SMALL_CONF, str(SMALL_INPUT_BYTES)))
+        if estimated_bytes(df) <= single_range:
+            # Small input: one range (one task per group) beats counting and sampling.
+            return keyed.withColumn(_BUCKET, F.lit(0)), 1
     n = keyed.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if buckets == 1:
@@ -145,13 +153,34 @@ def running_totals(df: DataFrame, sorts: list[Sort], sums: dict[str, Column] | N
     out = out.withColumn("_pos_local", F.row_number().over(w))
     for i in range(len(names)):
         out = out.withColumn(f"_run_{i}", F.sum(f"_s_{i}").over(frame))
-    if buckets > 1 or group_size:
+    if buckets > 1 and not groups:
+        totals = sorted(out.groupBy(_BUCKET).agg(
+            F.count(F.lit(1)).alias("_t_n"),
+            *[F.sum(f"_s_{i}").alias(f"_t_{i}") for i in range(len(names))]).collect())
+        acc = [0] * (len(names) + 1)
+        n_map, s_maps = {}, [dict() for _ in names]
+        for r in totals:
+            n_map[r[_BUCKET]] = acc[0]
+            for i in range(len(names)):
+                s_maps[i][r[_BUCKET]] = acc[i + 1]
+            acc[0] += r["_t_n"]
+            for i in range(len(names)):
+                acc[i + 1] += r[f"_t_{i}"] or 0
+        def lookup(m):
+            return F.element_at(F.create_map(*[x for k, v in m.items()
+                                               for x in (F.lit(k), F.lit(v))]), F.col(_BUCKET))
+        out = out.withColumn("_o_n", F.coalesce(lookup(n_map), F.lit(0)))
+        for i in range(len(names)):
+            out = out.withColumn(f"_o_{i}", F.coalesce(lookup(s_maps[i]), F.lit(0)))
+        out = out.withColumn("_g_n", F.lit(acc[0]))
+    elif buckets > 1:
         totals = out.groupBy(*part).agg(
             F.count(F.lit(1)).alias("_t_n"),
             *[F.sum(f"_s_{i}").alias(f"_t_{i}") for i in range(len(names))])
         prev = Window.partitionBy(*groups).orderBy(_BUCKET).rowsBetween(
             Window.unboundedPreceding, -1)
         whole = Window.partitionBy(*groups)
+        # One row per (group, range): windows over this small table are cheap.
         offsets = totals.select(
             *part,
             F.coalesce(F.sum("_t_n").over(prev), F.lit(0)).alias("_o_n"),
@@ -163,6 +192,11 @@ def running_totals(df: DataFrame, sorts: list[Sort], sums: dict[str, Column] | N
         out = out.withColumn("_o_n", F.lit(0))
         for i in range(len(names)):
             out = out.withColumn(f"_o_{i}", F.lit(0))
+        if group_size and groups:
+            sizes = out.groupBy(*groups).agg(F.count(F.lit(1)).alias("_g_n"))
+            out = out.join(sizes, on=groups, how="inner")
+        elif group_size:
+            out = out.withColumn("_g_n", F.lit(keyed.count()))
     cols = [c for c in df.columns]
     result = out.select(
         *cols,

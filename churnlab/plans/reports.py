@@ -14,7 +14,7 @@ from churnlab.functions.hashing import hash_rank_key
 from churnlab.operators.allocate import (MONEY, KnapsackSolution, check_budget, profitable,
                                          roi_metrics, segment_top_up, selection_of,
                                          solve_knapsack, value_segments)
-from churnlab.operators.ordered import asc, dense_rank_desc, desc, running_totals
+from churnlab.operators.ordered import asc, dense_rank_desc, desc, row_numbers, running_totals
 from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, UPLIFT_MODEL,
                                    UPLIFT_RUN, VALUE_MODEL, VALUE_RUN, candidates,
@@ -51,10 +51,9 @@ def segment_mix(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET)
     seg = lst.groupBy("tenure_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.sum(F.col("treatment_cost").cast(MONEY)).cast("double").alias("spend"))
-    # One row per segment: a window over this tiny table is free.
-    total = F.sum("spend").over(Window.partitionBy())
-    return seg.select("tenure_segment", "customers", "spend",
-                      (F.col("spend") / total).alias("spend_share"))
+    total = lst.agg(F.sum(F.col("treatment_cost").cast(MONEY)).cast("double")).first()[0]
+    share = F.lit(None).cast("double") if not total else F.col("spend") / F.lit(total)
+    return seg.select("tenure_segment", "customers", "spend", share.alias("spend_share"))
 
 
 def roi_bridge(spark: SparkSession, root: str, budget: float = DEFAULT_BUDGET) -> DataFrame:
@@ -201,16 +200,15 @@ def strategy_sample(spark: SparkSession, root: str, seed: int = 42, negatives: i
                     others: int = 2000) -> DataFrame:
     """Seeded display sample keeping customers with negative uplift visible.
 
-    Each stratum is ordered by a hash of (seed, customerID) and cut at its quota;
-    Spark applies the per-stratum limit inside each partition before the shuffle,
-    so no stratum is gathered whole.
+    Each stratum is ordered by a hash of (seed, customerID) with the range-bucket
+    ranking and cut at its quota, so the draw does not depend on partitioning and
+    no stratum is gathered into one task.
     """
     rows = enriched(spark, root).withColumn("negative", F.col("tau_hat") < 0)
-    w = Window.partitionBy("negative").orderBy("_h", "customerID")
     share = rows.agg(F.avg(F.when(F.col("negative"), 1.0).otherwise(0.0))).first()[0]
-    picked = (rows.withColumn("_h", hash_rank_key(seed, "strategy_sample", "customerID"))
-              .withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") <= F.when(F.col("negative"), negatives).otherwise(others)))
+    keyed = rows.withColumn("_h", hash_rank_key(seed, "strategy_sample", "customerID"))
+    ranked = row_numbers(keyed, [asc("_h"), asc("customerID")], ["negative"], "_rn")
+    picked = ranked.where(F.col("_rn") <= F.when(F.col("negative"), negatives).otherwise(others))
     return picked.select("customerID", "clv", "tau_hat", "negative",
                          F.lit(share).cast("double").alias("negative_share"))
 

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -42,7 +42,16 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     for rec in df[columns].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x)
                          if not isinstance(x, (list, tuple)) else tuple(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(
+        (x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
 
 
 def compare(spark_df, tables_dir: str, name: str) -> list[str]:
@@ -57,7 +66,8 @@ def compare(spark_df, tables_dir: str, name: str) -> list[str]:
     a, b = rows(got, list(got.columns)), rows(expected, list(expected.columns))
     if len(a) != len(b):
         problems.append(f"row count {len(a)} != {len(b)}")
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b)
+           if len(x) != len(y) or not all(_same(u, v) for u, v in zip(x, y))]
     if bad:
         problems.append(f"{len(bad)} rows differ, first: {bad[0]}")
     return problems
