@@ -213,6 +213,15 @@ def scenario_analysis(spark: SparkSession, root: str, budget: float = DEFAULT_BU
 
 def scenario_table(cand: DataFrame, budget: float) -> DataFrame:
     """Scenario rows for candidates ``cand`` at one budget (see scenario_analysis)."""
+    return scenario_tables(cand, [budget]).drop("budget")
+
+
+def scenario_tables(cand: DataFrame, budgets: list[float]) -> DataFrame:
+    """Scenario rows at several budgets from one ranking of the stacked scenarios.
+
+    The greedy order of each scenario does not depend on the budget, so every
+    budget's list is a conditional sum over the same running cost.
+    """
     q80 = quantile_values(cand, "clv", [0.8], tiebreak="customerID")[0]
     tau, cost = F.col("tau_hat"), F.col("treatment_cost")
     variants = {
@@ -239,14 +248,23 @@ def scenario_table(cand: DataFrame, budget: float) -> DataFrame:
     ranked = running_totals(
         profitable(stacked), [desc("bang_per_buck"), asc("customerID")],
         {"cumulative_cost": F.col("treatment_cost").cast(MONEY)}, groups=["scenario"])
-    chosen = ranked.where(F.col("cumulative_cost") <= F.lit(budget)).groupBy("scenario").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum(F.col("treatment_cost").cast(MONEY)).cast("double").alias("total_cost"),
-        F.sum("incremental_value").alias("gross"))
-    out = stats.join(chosen, "scenario", "left")
+    aggs = []
+    for i, b in enumerate(budgets):
+        inside = F.col("cumulative_cost") <= F.lit(b)
+        aggs += [F.count_if(inside).alias(f"n{i}"),
+                 F.sum(F.when(inside, F.col("treatment_cost").cast(MONEY))).cast("double")
+                 .alias(f"c{i}"),
+                 F.sum(F.when(inside, F.col("incremental_value"))).alias(f"g{i}")]
+    chosen = ranked.groupBy("scenario").agg(*aggs).select("scenario", F.inline(F.array(*[
+        F.struct(F.lit(float(b)).alias("budget"), F.col(f"n{i}").alias("customers"),
+                 F.col(f"c{i}").alias("total_cost"), F.col(f"g{i}").alias("gross"))
+        for i, b in enumerate(budgets)])))
+    grid = stats.withColumn("budget", F.explode(F.array(*[F.lit(float(b)) for b in budgets])))
+    out = grid.join(chosen, ["scenario", "budget"], "left")
     c = F.coalesce(F.col("total_cost"), F.lit(0.0))
     g = F.coalesce(F.col("gross"), F.lit(0.0))
-    return out.select("scenario", F.col("candidates").cast("long"), "mean_uplift", "mean_value",
+    return out.select("budget", "scenario", F.col("candidates").cast("long"), "mean_uplift",
+                      "mean_value",
                       F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
                       c.alias("total_cost"), (g - c).alias("net_value"),
                       F.when(c == 0, 0.0).otherwise((g - c) / c).alias("roi_ratio"))

@@ -10,16 +10,17 @@ request_id.
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlab.operators.allocate import MONEY, solve_knapsack
+from churnlab.operators.allocate import MONEY, roi_metrics, segment_top_up, solve_knapsack
 from churnlab.operators.ordered import dense_rank_desc
-from churnlab.plans.allocation import (SWEEP_BUDGETS, _by_class, _ranked, compare_methods,
-                                       scenario_table, sweep_table)
+from churnlab.plans.allocation import (SWEEP_BUDGETS, _by_class, _ranked, scenario_tables,
+                                       sweep_table)
 from churnlab.plans.common import candidates, materialize
 from churnlab.plans.reports import CRM_COLUMNS
 from churnlab.session import output_dir
@@ -44,6 +45,31 @@ def validate(req, known_runs: set[str]) -> str | None:
     return None
 
 
+COMPARISON_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("method", T.StringType()),
+    T.StructField("customers", T.LongType()), T.StructField("net_value", T.DoubleType()),
+    T.StructField("roi_ratio", T.DoubleType()), T.StructField("seconds", T.DoubleType()),
+    T.StructField("is_optimal", T.BooleanType()), T.StructField("status", T.StringType())])
+
+
+def comparison_rows(rid: int, ranked: DataFrame, budget: float, minimum: int,
+                    sol, solve_seconds: float) -> list[tuple]:
+    """Greedy-with-top-up against the already solved exact list for one request."""
+    t0 = time.perf_counter()
+    g = roi_metrics(segment_top_up(ranked, budget, minimum)).first()
+    greedy_seconds = time.perf_counter() - t0
+    rows = [(rid, "greedy", g["customers"], g["net_value"], g["roi_ratio"], greedy_seconds,
+             False, "heuristic")]
+    if sol.status == "optimal":
+        roi = sol.net_value / sol.total_cost if sol.total_cost else 0.0
+        rows.append((rid, "optimal", sol.customers, sol.net_value, roi, solve_seconds, True,
+                     "optimal"))
+    else:
+        rows.append((rid, "optimal", g["customers"], g["net_value"], g["roi_ratio"],
+                     solve_seconds, False, "greedy_fallback"))
+    return rows
+
+
 def _write(df: DataFrame, *parts: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("request_id").parquet(output_dir(df.sparkSession, "budget_requests", *parts)))
@@ -74,10 +100,14 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
         by_min: dict[int, list] = defaultdict(list)
         for r in reqs:
             by_min[int(r["min_per_segment"] or 0)].append(r)
+        solved: dict[int, tuple] = {}
         for minimum, rs in by_min.items():
+            t0 = time.perf_counter()
             sols = solve_knapsack(by_class, [float(r["budget"]) for r in rs], minimum)
+            per_request = (time.perf_counter() - t0) / max(1, len(rs))
             for r, sol in zip(rs, sols):
                 rid = r["request_id"]
+                solved[rid] = (sol, per_request)
                 if sol.status == "optimal":
                     out[rid] = (rid, "optimal", None, sol.customers, sol.total_cost,
                                 sol.gross_value, sol.gross_value - sol.total_cost)
@@ -115,7 +145,14 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
             sel = dense_rank_desc(sel, "_ratio", "priority_score", ["request_id"]).withColumn(
                 "treatment_recommendation", F.lit("target"))
             _write(sel.select("request_id", *CRM_COLUMNS), "target_lists")
+        scen = [r for r in reqs if r["run_scenarios"]]
+        if scen:
+            tables = scenario_tables(cand, sorted({float(r["budget"]) for r in scen}))
+            ids = spark.createDataFrame([(r["request_id"], float(r["budget"])) for r in scen],
+                                        "request_id long, budget double")
+            _write(tables.join(F.broadcast(ids), "budget"), "scenarios")
         sweeps: dict[int, DataFrame] = {}
+        comparisons: list[tuple] = []
         for r in reqs:
             rid, budget = r["request_id"], float(r["budget"])
             minimum = int(r["min_per_segment"] or 0)
@@ -124,11 +161,9 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
                     sweeps[minimum] = materialize(sweep_table(spark, cand, SWEEP_BUDGETS, minimum,
                                                               ranked, by_class))
                 _write(sweeps[minimum].withColumn("request_id", F.lit(rid).cast("long")), "sweeps")
-            if r["run_scenarios"]:
-                _write(scenario_table(cand, budget).withColumn("request_id", F.lit(rid).cast("long")),
-                       "scenarios")
             if r["run_comparison"]:
-                _write(compare_methods(spark, cand, budget, minimum, ranked, by_class)
-                       .withColumn("request_id", F.lit(rid).cast("long")), "comparisons")
+                comparisons += comparison_rows(rid, ranked, budget, minimum, *solved[rid])
+        if comparisons:
+            _write(spark.createDataFrame(comparisons, COMPARISON_SCHEMA), "comparisons")
     rows = [out[r["request_id"]] for r in requests]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
