@@ -46,10 +46,10 @@ _COX: dict[str, tuple[Prepared, CoxModel]] = {}
 
 def cox_model(spark: SparkSession, root: str, penalty: float = COX_PENALTY) -> tuple[Prepared, CoxModel]:
     """Fit (once per session) and store the Cox model of the prepared train split."""
-    key = f"{root}|{penalty}|{spark.conf.get('spark.churnlab.output.dir', '')}"
+    prep = prepare(spark, root)
+    key = f"{prep.path}|{penalty}"
     if key in _COX:
         return _COX[key]
-    prep = prepare(spark, root)
     names = survival_features(prep.encoder)
     train = prep.split("train").select("T", "E", feature_vector(prep.encoder, names).alias("x"))
     train = train.persist()
@@ -57,7 +57,7 @@ def cox_model(spark: SparkSession, root: str, penalty: float = COX_PENALTY) -> t
     kept = feature_vector(prep.encoder, model.features)
     model.baseline = breslow_baseline(model, prep.split("train"), kept)
     train.unpersist()
-    store_cox(spark, model, output_dir(spark, "models", "cox"))
+    store_cox(spark, model, f"{prep.path}/models/cox")
     _COX[key] = (prep, model)
     return prep, model
 
@@ -136,14 +136,14 @@ FOREST_GRID = (6.0, 12.0, 18.0, 24.0)
 
 def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Prepared, SurvivalForest]:
     """Fit (once per session) the survival forest on the prepared train split."""
-    key = f"{root}|{n_trees}|{spark.conf.get('spark.churnlab.output.dir', '')}"
+    prep = prepare(spark, root)
+    key = f"{prep.path}|{n_trees}"
     if key not in _FOREST:
-        prep = prepare(spark, root)
         names = survival_features(prep.encoder)
         train = prep.split("train").select("customerID", "T", "E",
                                            feature_vector(prep.encoder, names).alias("x"))
         model = fit_forest(train, F.col("x"), names, n_trees=n_trees)
-        path = output_dir(spark, "models", "survival_forest")
+        path = f"{prep.path}/models/survival_forest"
         spark.createDataFrame(model.splits.astype({"tree": "int32", "node": "int64",
                                                    "feature": "int32", "bin": "int32"})
                               if len(model.splits) else [],

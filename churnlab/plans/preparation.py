@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from churnlab.operators import prepare as P
 from churnlab.operators.context import (baseline_churn as _baseline, context_features as _ctx,
                                         rule_value_score as _rule_value)
-from churnlab.plans.common import customers
+from churnlab.plans.common import customers, input_signature
 from churnlab.session import output_dir
 from churnlab.sources.clean import ambiguous_customers, distinct_customers
 from churnlab.sources.tables import CATEGORICAL_COLUMNS, read_table
@@ -101,12 +103,12 @@ def prepare(spark: SparkSession, root: str, seed: int = P.SPLIT_SEED,
     levels), ``validation`` and ``manifest``.  Every write overwrites, so a rerun
     after a stop rewrites the same output.
     """
-    key = (root, seed, spark.conf.get("spark.churnlab.output.dir", ""))
+    sig = input_signature(spark, root, ("telco_customers",))
+    tag = hashlib.sha1(repr((root, sig)).encode()).hexdigest()[:16]
+    key = (id(spark._jsparkSession), tag, seed, spark.conf.get("spark.churnlab.output.dir", ""))
     if reuse and key in _PREPARED:
         return _PREPARED[key]
-    import hashlib
-    tag = hashlib.sha1(root.encode()).hexdigest()[:10]
-    base = output_dir(spark, "prepared", f"source={tag}", f"seed={seed}")
+    base = output_dir(spark, "prepared", f"inputs={tag}", f"seed={seed}")
     raw = read_table(spark, root, "telco_customers")
     ambiguous = ambiguous_customers(raw).select("customerID")
     kept_all = distinct_customers(raw)
