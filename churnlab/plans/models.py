@@ -193,3 +193,50 @@ def survival_modeling(spark: SparkSession, root: str) -> DataFrame:
     c = concordance(scores, ["model", "split"])
     b = brier_at_horizon(scores, ["model", "split"], 6).select("model", "split", "brier")
     return c.join(b, ["model", "split"]).select("model", "split", "pairs", "c_index", "brier")
+
+
+def permutation_importance(spark: SparkSession, root: str, repeats: int = 5,
+                           seed: int = 42) -> DataFrame:
+    """Mean and standard deviation of the forest's train C-index drop per shuffled feature.
+
+    Each (feature, repeat) shuffle moves the feature's values between customers
+    by joining two seeded rank orders (by customer id and by a hash); every
+    shuffle is a grouping column, so all of them are scored and evaluated in the
+    same passes.
+    """
+    from churnlab.functions.hashing import hash_rank_key
+    from churnlab.operators.forest import predict_risk
+    from churnlab.operators.ordered import asc, row_numbers
+    from churnlab.operators.survival_metrics import concordance
+    prep, model = forest_model(spark, root)
+    names = survival_features(prep.encoder)
+    train = materialize(prep.split("train").select(
+        "customerID", "T", "E", feature_vector(prep.encoder, names).alias("x")))
+    base_risk = predict_risk(model, train, F.col("x"), ["customerID"])
+    base_c = concordance(train.join(base_risk, "customerID"), [], score="risk").first()["c_index"]
+    p = len(names)
+    reps = train.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(p - 1)))) \
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    receivers = row_numbers(reps, [asc("customerID")], ["feature", "repeat"], "_pos")
+    donors = row_numbers(
+        reps.withColumn("_h", hash_rank_key(seed, "permutation", F.concat_ws(
+            "#", F.col("feature").cast("string"), F.col("repeat").cast("string"),
+            F.col("customerID")))),
+        [asc("_h"), asc("customerID")], ["feature", "repeat"], "_pos").select(
+        "feature", "repeat", "_pos", F.get(F.col("x"), F.col("feature")).alias("_v"))
+    shuffled = materialize(receivers.join(donors, ["feature", "repeat", "_pos"]).select(
+        "customerID", "feature", "repeat", "T", "E",
+        F.transform("x", lambda e, i: F.when(i == F.col("feature"), F.col("_v"))
+                    .otherwise(e)).alias("x")))
+    risk = predict_risk(model, shuffled, F.col("x"), ["customerID", "feature", "repeat"])
+    scored = shuffled.select("customerID", "feature", "repeat", "T", "E").join(
+        risk, ["customerID", "feature", "repeat"])
+    c = concordance(scored, ["feature", "repeat"], score="risk")
+    drops = c.select("feature", (F.lit(base_c) - F.col("c_index")).alias("drop"))
+    imp = drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),
+                                       F.stddev_pop("drop").alias("importance_std")).collect()
+    rows = sorted(((names[r["feature"]], float(r["importance_mean"]),
+                    float(r["importance_std"])) for r in imp), key=lambda t: (-t[1], t[0]))
+    return spark.createDataFrame(
+        [(f, m, s, i + 1, i < 10) for i, (f, m, s) in enumerate(rows)],
+        "feature string, importance_mean double, importance_std double, rank int, top10 boolean")
