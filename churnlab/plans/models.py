@@ -7,7 +7,6 @@ import json
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnlab.operators.cox import CoxModel, breslow_baseline, fit_cox, summary_frame
 from churnlab.operators.forest import SurvivalForest, fit_forest, predict_chf, risk_and_survival
