@@ -41,10 +41,11 @@ def reuse(spark: SparkSession, key: tuple, root: str, inputs: tuple[str, ...], b
     The key includes the input files' sizes and modification times, so a changed
     input is rebuilt.
     """
-    full = (id(spark._jsparkSession), key, input_signature(spark, root, inputs))
-    if full not in _REUSE:
-        _REUSE[full] = materialize(build())
-    return _REUSE[full]
+    full = (spark.sparkContext.applicationId, key, input_signature(spark, root, inputs))
+    cached = _REUSE.get(full)
+    if cached is None or cached.sparkSession is not spark:
+        cached = _REUSE[full] = materialize(build())
+    return cached
 
 
 def customers(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def cox_model(spark: SparkSession, root: str, penalty: float = COX_PENALTY) -> t
     """Fit (once per session) and store the Cox model of the prepared train split."""
     prep = prepare(spark, root)
     key = f"{prep.path}|{penalty}"
-    if key in _COX:
+    if key in _COX and _COX[key][0].spark is spark:
         return _COX[key]
     names = survival_features(prep.encoder)
     train = prep.split("train").select("T", "E", feature_vector(prep.encoder, names).alias("x"))
@@ -137,7 +137,7 @@ def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Pr
     """Fit (once per session) the survival forest on the prepared train split."""
     prep = prepare(spark, root)
     key = f"{prep.path}|{n_trees}"
-    if key not in _FOREST:
+    if key not in _FOREST or _FOREST[key][1].leaves.sparkSession is not spark:
         names = survival_features(prep.encoder)
         train = prep.split("train").select("customerID", "T", "E",
                                            feature_vector(prep.encoder, names).alias("x"))

@@ -105,8 +105,9 @@ def prepare(spark: SparkSession, root: str, seed: int = P.SPLIT_SEED,
     """
     sig = input_signature(spark, root, ("telco_customers",))
     tag = hashlib.sha1(repr((root, sig)).encode()).hexdigest()[:16]
-    key = (id(spark._jsparkSession), tag, seed, spark.conf.get("spark.churnlab.output.dir", ""))
-    if reuse and key in _PREPARED:
+    key = (spark.sparkContext.applicationId, tag, seed,
+           spark.conf.get("spark.churnlab.output.dir", ""))
+    if reuse and key in _PREPARED and _PREPARED[key].spark is spark:
         return _PREPARED[key]
     base = output_dir(spark, "prepared", f"inputs={tag}", f"seed={seed}")
     raw = read_table(spark, root, "telco_customers")

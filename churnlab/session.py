@@ -68,7 +68,7 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -79,7 +79,7 @@ def ship_package(spark: SparkSession) -> None:
     distributes to executors itself.  Done once per SparkContext.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     import shutil
