@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +61,19 @@ def join_hot(left: DataFrame, right: DataFrame, key: str, spread: Column,
     salted = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc`` and its UTF-8 text compressed with zstandard, for joins that must move whole texts.
+
+    Reads the columns ``doc`` (long) and ``text``; a null text is packed as an empty one.
+    """
+
+    def pack(batches):
+        squeeze = zstandard.ZstdCompressor(3).compress
+        for part in slices(batches, 1):
+            packed = [squeeze((t or "").encode()) for t in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())],
+                                             ["doc", "packed"])
+
+    return map_arrow(docs.select("doc", "text"), pack, "doc long, packed binary")

@@ -68,3 +68,22 @@ def byte_table(separators: bytes) -> np.ndarray:
     table = np.ones(256, bool)
     table[list(separators)] = False
     return table
+
+
+class WindowHasher:
+    """Hashes of all windows of a fixed number of bytes, equal for equal windows."""
+
+    def __init__(self, longest: int):
+        self.up, self.down = _powers(_BASE, longest), _powers(_INVERSE, longest)
+
+    def sums(self, data: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * self.up[:len(data)], out=total[1:])
+        return total
+
+    def spans(self, sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from each ``first`` up to, not including, ``last``."""
+        return mix((sums[last] - sums[first]) * self.down[first])
+
+    def windows(self, sums: np.ndarray, size: int) -> np.ndarray:
+        return mix((sums[size:] - sums[:-size]) * self.down[:len(sums) - size])
