@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import join_hot, map_arrow, packed_texts, read_corpus, slices
-from churnlab.llm.hashing import WindowHasher
+from churnlab.llm.hashing import WindowHasher, mix
 from churnlab.session import materialize, ship_package
 
 LEAST, ANCHOR = 100, 40
@@ -63,6 +63,11 @@ def anchor_runs(text: bytes, hasher: WindowHasher) -> Iterator[tuple[np.ndarray,
 
 
 def _runs(docs: DataFrame) -> DataFrame:
+    """Runs of all documents.
+
+    A run that equals an earlier one of its batch is known to be a repeat: it has no ``span``, and an
+    anchor of its own, so that the copies of frequent strings are spread over all tasks.
+    """
     def runs(batches):
         hasher = WindowHasher(PART + LEAST)
         for part in slices(batches, 1, 1 << 20):
@@ -71,8 +76,14 @@ def _runs(docs: DataFrame) -> DataFrame:
             if found:
                 anchor, span, at, n = map(np.concatenate, zip(*(run for _, run in found)))
                 doc = np.repeat([d for d, _ in found], [len(run[0]) for _, run in found])
+                order = np.lexsort((at, doc, span, anchor))
+                again = np.zeros(len(order), bool)
+                again[order[1:]] = ((anchor[order[1:]] == anchor[order[:-1]])
+                                    & (span[order[1:]] == span[order[:-1]]))
+                own = mix(doc.astype(np.uint64) << np.uint64(32) ^ at.astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(span.view(np.int64)),
+                    [pa.array(np.where(again, own, anchor).view(np.int64)),
+                     pa.array(span.view(np.int64), mask=again),
                      pa.array(doc, pa.int64()), pa.array(at << 8 | n, pa.int64())],
                     ["anchor", "span", "doc", "place"])
 
@@ -179,9 +190,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .where("doc is not null")
     same = Window.partitionBy("anchor")
     shared = materialize(
-        _runs(docs).withColumn("n", F.count("*").over(same)).where("n > 1")
-        .withColumn("again", F.lag("span").over(same.orderBy("span", "doc", "place"))
-                    .eqNullSafe(F.col("span")))
+        _runs(docs).withColumn("n", F.count("*").over(same)).where("n > 1 or span is null")
+        .withColumn("again", F.col("span").isNull() | F.coalesce(
+            F.lag("span").over(same.orderBy("span", "doc", "place")) == F.col("span"),
+            F.lit(False)))
         .withColumn("spans", F.sum(F.when(F.col("again"), 0).otherwise(1)).over(same))
         .select("anchor", "doc", "place", "again", "spans"))
     opened = materialize(_open_runs(docs, shared.where("not again and spans > 1")))
