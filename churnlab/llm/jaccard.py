@@ -15,13 +15,15 @@ block's groups together are returned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import join_hot, map_arrow, read_corpus, slices
+from churnlab.llm.common import join_hot, map_arrow, packed_texts, read_corpus, slices
 from churnlab.llm.components import connected_components
 from churnlab.llm.hashing import WordHasher, byte_table, mix
 from churnlab.session import materialize, ship_package
@@ -39,6 +41,12 @@ BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 400
 CELLS = 8 << 20
 
 
+@cache
+def space_hasher() -> WordHasher:
+    """The worker's hasher of words between white space."""
+    return WordHasher(byte_table(SPACE))
+
+
 def band_starts() -> np.ndarray:
     starts = [1]
     while starts[-1] < 1 << 40:
@@ -46,10 +54,10 @@ def band_starts() -> np.ndarray:
     return np.array(starts)
 
 
-def shingle_sets(texts: list[str | None], hasher: WordHasher, words: int = WORDS,
+def shingle_sets(texts: list[bytes], hasher: WordHasher, words: int = WORDS,
                  ) -> Iterator[np.ndarray]:
     """Sorted distinct 64-bit shingle hashes of each text; letters A-Z count as lower case."""
-    hashes, counts = hasher.hashes([(t or "").encode().lower() for t in texts])
+    hashes, counts = hasher.hashes([t.lower() for t in texts])
     weights = mix(np.arange(1, words + 1, dtype=np.uint64))
     start = 0
     for n in counts:
@@ -85,11 +93,12 @@ def _index(docs: DataFrame, similar: int, words: int) -> DataFrame:
     """Per document: set size, set hash, and signatures for its own band and the next."""
 
     def index(batches):
-        hasher, starts = WordHasher(byte_table(SPACE)), band_starts()
+        hasher, starts = space_hasher(), band_starts()
         known: set[tuple[int, int]] = set()
         for part in slices(batches, 1, 1 << 20):
             rows: list[tuple] = []
-            for s in shingle_sets(part.column(1).to_pylist(), hasher, words):
+            texts = [(t or "").encode() for t in part.column(1).to_pylist()]
+            for s in shingle_sets(texts, hasher, words):
                 size, key = len(s), int(mix(s).sum()) if len(s) else 0
                 own = other = np.zeros(0, np.uint64)
                 spare = next_spare = 0
@@ -144,8 +153,9 @@ def links_within(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
     owner = owner[shared[where]]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    common, step = np.zeros((n, n), np.float64), max(1, CELLS // n)
-    for start in range(0, int(shared.sum()), step):
+    columns = int(shared.sum())
+    common, step = np.zeros((n, n), np.float64), max(1, min(columns, CELLS // n))
+    for start in range(0, columns, step):
         a, b = np.searchsorted(column, [start, start + step])
         block = np.zeros((n, step), np.float32)
         block[owner[a:b], column[a:b] - start] = 1
@@ -172,10 +182,10 @@ def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) ->
                          .select("doc", "class", "block", "k"))
 
     def compare(key, group):
-        hasher = WordHasher(byte_table(SPACE))
+        unpack = zstandard.ZstdDecompressor().decompress
         doc = group.column("doc").to_numpy()
-        sets = [s for part in slices(iter(group.select(["doc", "text"]).to_batches()), 1, 1 << 20)
-                for s in shingle_sets(part.column(1).to_pylist(), hasher, words)]
+        sets = [s for packed in group.column("packed").to_pylist()
+                for s in shingle_sets([unpack(packed)], space_hasher(), words)]
         order = np.argsort(doc, kind="stable")
         label = links_within([sets[i] for i in order], similar)
         doc = doc[order]
@@ -185,8 +195,9 @@ def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) ->
     ship_package(docs.sparkSession)
     pairs = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda other: F.struct(
         F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    return docs.join(placed, "doc").withColumn("pair", F.explode(pairs)) \
-        .select("class", "pair.a", "pair.b", "doc", "text") \
+    return packed_texts(docs).join(placed.hint("merge"), "doc") \
+        .withColumn("pair", F.explode(pairs)) \
+        .select("class", "pair.a", "pair.b", "doc", "packed") \
         .groupBy("class", "a", "b").applyInArrow(compare, "doc long, first long")
 
 
