@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlab.session import ship_package
 
+ROWS_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 #: A place where a text can be cut without splitting a word or a token: before a blank or a
 #: line break that follows a letter or digit.
 SAFE_CUT = re.compile(r"(?<=\w)(?=[ \n])")
@@ -23,9 +24,21 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the Python workers."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+    """``mapInArrow`` with this package available to the Python workers.
+
+    Texts can be long, so Arrow batches are limited to ``BATCH_ROWS`` unless the session already
+    asks for fewer rows, and a finished task gives its buffers back.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if int(spark.conf.get(ROWS_CONF)) > BATCH_ROWS:
+        spark.conf.set(ROWS_CONF, BATCH_ROWS)
+
+    def run(batches):
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4 << 20,
