@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.functions.hashing import uniform
+from churnlab.functions.text import number, stripped
 from churnlab.operators.ordered import DEFAULT_ROWS_PER_BUCKET, asc, row_numbers
 from churnlab.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
@@ -32,12 +33,12 @@ def feature_array(features: list[str]) -> Column:
 
 def event_flag(churn: Column) -> Column:
     """1 when Churn, trimmed and lower-cased, is 'yes'; else 0 (null gives 0)."""
-    return F.when(F.lower(F.trim(churn)) == "yes", 1).otherwise(0).cast("int")
+    return F.when(F.lower(stripped(churn)) == "yes", 1).otherwise(0).cast("int")
 
 
 def numeric_text(text: Column) -> Column:
     """Exported amount text as a number; blank or malformed text gives null."""
-    return F.trim(text).try_cast("double")
+    return number(text)
 
 
 def survival_targets(raw: DataFrame) -> DataFrame:
@@ -250,6 +251,7 @@ def leakage_audit(features: list[str],
 
 def fingerprint(raw: DataFrame) -> Column:
     """Order-free digest of a table: row count and the sum of 64-bit row hashes."""
-    h = F.xxhash64(*[F.col(c) for c in raw.columns]).cast("decimal(38,0)")
+    cells = [c for name in raw.columns for c in (F.col(name), F.col(name).isNull())]
+    h = F.xxhash64(*cells).cast("decimal(38,0)")
     return F.sha2(F.concat_ws(":", F.count(F.lit(1)).cast("string"),
                               F.sum(h).cast("string")), 256)

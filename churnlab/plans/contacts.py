@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlab.session import checkpoint_dir, new_run_dir
+from churnlab.session import input_name, is_folder, output_dir
 from churnlab.sources.tables import read_table, table_path
 from churnlab.streaming import contact_ingest, contact_outcomes
 
@@ -14,10 +14,10 @@ from churnlab.streaming import contact_ingest, contact_outcomes
 def ingest_campaign_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Latest good version per contact, with quarantine and unknown-customer count.
 
-    Writes the contact table, its quarantine and a metrics file under a fresh
-    run folder and returns the contact table.
+    Merges the feed into the contact table kept for this input folder, writes its
+    quarantine and a metrics file next to it, and returns the contact table.
     """
-    run = new_run_dir(spark, "contact_table")
+    run = output_dir(spark, "contact_table", input_name(root))
     contact_ingest.ingest(spark, table_path(root, "campaign_contacts"), f"{run}/table")
     contacts = contact_ingest.contacts_table(spark, f"{run}/table")
     unknown = contact_ingest.unknown_customers(contacts, read_table(spark, root, "telco_customers"))
@@ -27,10 +27,16 @@ def ingest_campaign_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contact_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-campaign, per-arm counts kept by the streaming job over the contact feed."""
-    checkpoint_dir(spark)
-    run = new_run_dir(spark, "contact_outcomes")
-    q = contact_outcomes.start(spark, root, f"{run}/checkpoint", f"{run}/result",
-                               file_pattern="campaign_contacts.parquet")
+    """Per-campaign, per-arm counts kept by the streaming job over the contact feed.
+
+    The table may be one file or a folder of part files.  The job's state is kept for this
+    input folder, so a later call reads only files that have arrived since.
+    """
+    run = output_dir(spark, "contact_outcomes", input_name(root))
+    path = table_path(root, "campaign_contacts")
+    folder = is_folder(spark, path)
+    q = contact_outcomes.start(spark, path if folder else root, f"{run}/checkpoint",
+                               f"{run}/result",
+                               file_pattern=None if folder else path.rsplit("/", 1)[-1])
     q.awaitTermination()
     return contact_outcomes.current_counts(spark, f"{run}/result")

@@ -18,7 +18,7 @@ from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, UPLIFT_MODEL,
                                    UPLIFT_RUN, VALUE_MODEL, VALUE_RUN, candidates,
                                    customers, materialize)
-from churnlab.session import output_dir
+from churnlab.session import input_name, output_dir
 from churnlab.sources.clean import dedupe_scores
 from churnlab.sources.tables import read_table
 from churnlab.plans.allocation import _by_class, _ranked, top_up_list
@@ -283,7 +283,8 @@ def campaign_report(spark: SparkSession, root: str, budget: float = DEFAULT_BUDG
     row = campaign_report_row(spark, candidates(spark, root), budget, minimum,
                               _ranked(spark, root), _by_class(spark, root))
     df = spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)], REPORT_SCHEMA)
-    write_json_report(spark, df, "campaign_report", f"budget={budget:g}")
+    write_json_report(spark, df, "campaign_report", f"budget={budget!r}", f"minimum={minimum}",
+                      f"input={input_name(root)}")
     return df
 
 
@@ -303,7 +304,8 @@ def plan_campaign(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
     selection = selection_of(sol, cand, by_class, "greedy", minimum, ranked=ranked)
     lst = materialize(crm_list(selection))
     if write:
-        base = ("plan_campaign", f"run={run_id}", f"model={model}", f"budget={budget:g}")
+        base = ("plan_campaign", f"run={run_id}", f"model={model}", f"budget={budget!r}",
+                f"minimum={minimum}", f"input={input_name(root)}")
         lst.orderBy("priority_score", "customerID").write.mode("overwrite").option(
             "header", True).csv(output_dir(spark, *base, "crm_list"))
         row = campaign_report_row(spark, cand, budget, minimum, ranked, by_class, sol)

@@ -21,9 +21,14 @@ ALWAYS_ON = "RET-ALWAYS-ON"
 UPLIFT_MODELS = ["s_learner", "dr_learner", "ensemble"]
 
 
+#: What the evaluation of campaigns reads of a contact.
+OUTCOME_COLUMNS = ["contact_id", "recorded_at", "customerID", "campaign_id", "treated",
+                   "assignment_prob", "market_competition", "contacted_at", "churned_90d"]
+
+
 def known_outcomes(contacts: DataFrame) -> DataFrame:
     """Latest version per contact with a valid arm and a known 90-day outcome."""
-    return latest_contacts(contacts).where(valid_arm(F.col("treated"))
+    return latest_contacts(contacts.select(*OUTCOME_COLUMNS)).where(valid_arm(F.col("treated"))
                                            & F.col("churned_90d").isNotNull())
 
 
@@ -83,6 +88,28 @@ def rank_correlation(spark: SparkSession, root: str) -> DataFrame:
     return U.spearman(evaluation_rows(spark, root), "tau_hat", "g")
 
 
+def signal_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each uplift model's scores carry a treatment signal at all.
+
+    The signal is the observed outcome against the model's mean, weighted by the design
+    probability, and positive for less churn; its average ranks are compared with the scores'.
+    """
+    rows = evaluation_rows(spark, root)
+    mean = rows.groupBy("model").agg(F.avg("Y").alias("m"))
+    apart = F.col("Y") - F.col("m")
+    signal = F.when(F.col("A") == 1, -apart / F.col("propensity")) \
+        .otherwise(apart / (1 - F.col("propensity")))
+    rows = materialize(rows.join(F.broadcast(mean), "model").withColumn("signal", signal))
+    varied = (F.stddev_pop("tau_hat") > 0) & (F.stddev_pop("A") > 0)
+    facts = rows.groupBy("model").agg(
+        F.stddev_pop("tau_hat").alias("tau_std"),
+        F.when(varied, F.corr("tau_hat", F.col("A").cast("double"))).alias("treatment_corr"))
+    return U.spearman(rows, "tau_hat", "signal").join(facts, "model").select(
+        "model", "n", "tau_std", "treatment_corr",
+        (F.abs("treatment_corr") < 0.05).alias("weak_treatment"), "rho",
+        F.col("p").alias("p_value"), (F.col("rho") < 0.1).alias("weak_signal"))
+
+
 def uplift_report(spark: SparkSession, root: str) -> DataFrame:
     """Value-weighted AUUC and Spearman correlation per model (also as JSON)."""
     rows = evaluation_rows(spark, root, with_clv=True).withColumn(
@@ -210,10 +237,13 @@ def _targeting_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_top_fraction(spark: SparkSession, root: str, fraction: float = 0.35) -> DataFrame:
-    """Scorecard logit per customer and exactly floor(fraction * n) flagged."""
+    """Scorecard logit per customer and exactly floor(fraction * n) flagged.
+
+    The fraction counts in whole hundredths, so no rounding of doubles moves the cut.
+    """
     rows = _targeting_rows(spark, root).withColumn("logit", targeting_logit(None))
     ranked = row_numbers(rows, [desc("logit"), asc("customerID")], [], "_r", "_n")
-    flagged = F.when(F.col("_r") <= F.floor(F.col("_n") * fraction), 1).otherwise(0)
+    flagged = F.when(F.col("_r") * 100 <= F.col("_n") * round(100 * fraction), 1).otherwise(0)
     return ranked.select("customerID", "logit", flagged.cast("int").alias("flagged"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlab.operators.prepare import event_flag
 from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import VALUE_MODEL, VALUE_RUN, customers, materialize
+from churnlab.session import input_name, output_dir
 from churnlab.sources.clean import dedupe_scores
 from churnlab.sources.tables import read_table
 
@@ -80,25 +81,46 @@ def clv_values(spark: SparkSession, root: str) -> DataFrame:
     return scores.where(F.col("predicted_clv").isNotNull()).select("customerID", "predicted_clv")
 
 
-def score_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
-    """Equal-width histogram of predicted CLV; the maximum falls in the last bin."""
-    vals = clv_values(spark, root)
-    lo, hi = vals.agg(F.min("predicted_clv"), F.max("predicted_clv")).first()
+def equal_width_bins(values: DataFrame, bins: int = 50) -> DataFrame:
+    """Counts of the one column of ``values`` in equal-width bins; the maximum is in the last."""
+    value = F.col(values.columns[0])
+    lo, hi = values.agg(F.min(value), F.max(value)).first()
     if lo is None:
         lo, hi = 0.0, 0.0
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("predicted_clv") - F.lit(lo)) / F.lit(width)).cast("int"),
+    b = F.least(F.floor((value - F.lit(lo)) / F.lit(width)).cast("int"),
                 F.lit(bins - 1))
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("customers"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("customers"))
+    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(F.broadcast(counts), "bin", "left").select(
         "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
         (F.lit(lo) + F.col("bin") * F.lit(width) + F.lit(width)).alias("upper"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"))
 
 
+def clv_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Target less predicted value per customer; positive where the model predicts too little.
+
+    A histogram of the residuals is written as ``clv_residuals/histogram``.
+    """
+    actual = F.col("survival_6m") * F.col("MonthlyCharges") * float(HORIZON_MONTHS)
+    rows = materialize(value_rows(spark, root).select(
+        "customerID", actual.alias("actual_clv"), "predicted_clv")
+        .where("actual_clv is not null and predicted_clv is not null")
+        .withColumn("residual", F.col("actual_clv") - F.col("predicted_clv")))
+    equal_width_bins(rows.select("residual")).write.mode("overwrite").parquet(
+        output_dir(spark, "clv_residuals", input_name(root), "histogram"))
+    return rows
+
+
+def score_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of predicted CLV; the maximum falls in the last bin."""
+    vals = clv_values(spark, root)
+    return equal_width_bins(vals.select("predicted_clv"), bins)
+
+
 def approx_value_deciles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """One-pass approximate decile cuts of predicted CLV (rank error <= n/accuracy)."""
     levels = [round(0.1 * i, 1) for i in range(1, 10)]

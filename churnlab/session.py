@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,13 +60,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return output_dir(spark, name, uuid.uuid4().hex[:12])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open local files in tests."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def input_name(root: str) -> str:
+    """A folder name that stands for one input folder, to keep its outputs apart from others'."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return place.getFileSystem(conf).getFileStatus(place).isDirectory()
 
 
 _SHIPPED: set[str] = set()

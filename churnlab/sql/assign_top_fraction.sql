@@ -20,4 +20,4 @@ l AS (SELECT customerID, CASE WHEN u IS NULL OR e IS NULL OR cc IS NULL OR tenur
         -2.5e0 + 0.4e0 * u * (2 - m) + 0.3e0 * (CASE WHEN tenure < 12 THEN 1 ELSE 0 END) - 0.5e0 * cc
         - 0.3e0 * e * (1 + cc) + 0.2e0 * ln(tenure + 1.0e0) END AS logit FROM x),
 r AS (SELECT *, row_number() OVER (ORDER BY logit DESC NULLS LAST, customerID) AS rk, count(*) OVER () AS n FROM l)
-SELECT customerID, logit, (CASE WHEN rk <= floor(0.35e0 * n) THEN 1 ELSE 0 END)::INTEGER AS flagged FROM r
+SELECT customerID, logit, (CASE WHEN rk * 100 <= 35 * n THEN 1 ELSE 0 END)::INTEGER AS flagged FROM r

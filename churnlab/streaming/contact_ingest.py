@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.functions.text import stripped
 from churnlab.sources.clean import latest_contacts
 from churnlab.sources.tables import CAMPAIGN_CONTACTS
 from churnlab.streaming.versioned import read_version, write_version, latest_version
@@ -27,7 +28,7 @@ CONTACT_COLUMNS = [f.name for f in CAMPAIGN_CONTACTS.fields]
 
 
 def normalise_channel(col: Column) -> Column:
-    return F.lower(F.trim(col))
+    return F.lower(stripped(col))
 
 
 def bad_reason(df: DataFrame) -> Column:
