@@ -28,8 +28,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 RANKS = "byte_bpe_50k.tiktoken"
 #: Byte b is written as the character FIRST_CHAR + b; none of these is white space.
 FIRST_CHAR = 0x100
+_SHIFTED = {b: FIRST_CHAR + b for b in range(256)}
 #: Distinct pre-tokens that a worker remembers, and the longest one it remembers.
-REMEMBERED, LONGEST = 200_000, 40
+REMEMBERED, LONGEST = 500_000, 40
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -59,7 +60,7 @@ def _number(field: int, value: int) -> bytes:
 
 
 def as_chars(data: bytes) -> str:
-    return "".join([chr(FIRST_CHAR + b) for b in data])
+    return data.decode("latin-1").translate(_SHIFTED)
 
 
 def sentencepiece_model(vocabulary: list[bytes]) -> bytes:
@@ -88,8 +89,8 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, tokens: list[str]) -> list[bytes]:
-        found = self.model.encode([as_chars(t.encode()) for t in tokens], num_threads=1)
-        return [array("I", ids).tobytes() for ids in found]
+        encode = self.model.encode  # one by one: encoding a list starts threads for every call
+        return [array("I", encode(as_chars(t.encode()))).tobytes() for t in tokens]
 
     def parts(self, text: str) -> Iterator[bytes]:
         """Ids (packed, 32 bits each) of the text, piece by piece."""
