@@ -74,7 +74,7 @@ def order_key(sorts: list[Sort], groups: list[str] | None = None) -> Column:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan (an upper bound; no job is run).
+    """Catalyst's size estimate of a plan (no job is run).
 
     Over written tables it is close to the file size; over joins it grows to
     the product of the inputs, so large or joined inputs take the counted path.
@@ -132,6 +132,16 @@ def with_range_bucket(df: DataFrame, sorts: list[Sort], groups: list[str] | None
     return keyed.withColumn(_BUCKET, expr), len(bounds) + 1
 
 
+def _with_totals(rows: DataFrame, totals: DataFrame, keys: list[str],
+                 how: str = "inner") -> DataFrame:
+    """Add the columns of ``totals``, one row per key; a null is a key like any other."""
+    named = totals.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return rows.join(named, same, how).drop(*[f"_k_{k}" for k in keys])
+
+
 def running_totals(df: DataFrame, sorts: list[Sort], sums: dict[str, Column] | None = None,
                    groups: list[str] | None = None, position: str = "position",
                    group_size: str | None = None,
@@ -187,14 +197,14 @@ def running_totals(df: DataFrame, sorts: list[Sort], sums: dict[str, Column] | N
             F.sum("_t_n").over(whole).alias("_g_n"),
             *[F.coalesce(F.sum(f"_t_{i}").over(prev), F.lit(0)).alias(f"_o_{i}")
               for i in range(len(names))])
-        out = out.join(offsets, on=part, how="inner")
+        out = _with_totals(out, offsets, part)
     else:
         out = out.withColumn("_o_n", F.lit(0))
         for i in range(len(names)):
             out = out.withColumn(f"_o_{i}", F.lit(0))
         if group_size and groups:
             sizes = out.groupBy(*groups).agg(F.count(F.lit(1)).alias("_g_n"))
-            out = out.join(sizes, on=groups, how="inner")
+            out = _with_totals(out, sizes, groups)
         elif group_size:
             out = out.withColumn("_g_n", F.lit(keyed.count()))
     cols = [c for c in df.columns]
@@ -224,5 +234,5 @@ def dense_rank_desc(df: DataFrame, value: str, out: str, groups: list[str] | Non
     values = df.select(*groups, value).where(F.col(value).isNotNull()).distinct()
     ranked = row_numbers(values, [desc(value)], groups, out,
                          rows_per_bucket=rows_per_bucket)
-    return df.join(ranked, on=[*groups, value], how="left").withColumn(
+    return _with_totals(df, ranked, [*groups, value], "left").withColumn(
         out, F.col(out).cast("int"))

@@ -211,8 +211,8 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5,
     names = survival_features(prep.encoder)
     train = materialize(prep.split("train").select(
         "customerID", "T", "E", feature_vector(prep.encoder, names).alias("x")))
-    base_risk = predict_risk(model, train, F.col("x"), ["customerID"])
-    base_c = concordance(train.join(base_risk, "customerID"), [], score="risk").first()["c_index"]
+    base_c = concordance(predict_risk(model, train, F.col("x"), ["T", "E"]), [],
+                         score="risk").first()["c_index"]
     p = len(names)
     reps = train.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(p - 1)))) \
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
@@ -227,9 +227,7 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5,
         "customerID", "feature", "repeat", "T", "E",
         F.transform("x", lambda e, i: F.when(i == F.col("feature"), F.col("_v"))
                     .otherwise(e)).alias("x")))
-    risk = predict_risk(model, shuffled, F.col("x"), ["customerID", "feature", "repeat"])
-    scored = shuffled.select("customerID", "feature", "repeat", "T", "E").join(
-        risk, ["customerID", "feature", "repeat"])
+    scored = predict_risk(model, shuffled, F.col("x"), ["feature", "repeat", "T", "E"])
     c = concordance(scored, ["feature", "repeat"], score="risk")
     drops = c.select("feature", (F.lit(base_c) - F.col("c_index")).alias("drop"))
     imp = drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),

@@ -147,10 +147,16 @@ def manifest(spark: SparkSession, prepared: Prepared, raw: DataFrame) -> DataFra
 
 
 def prepare_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, split, one-hot encoded model input (read back from its table)."""
+    """Validated, split, one-hot encoded model input (read back from its table).
+
+    Every level seen in train is a 0/1 column named column_level.  Levels compare exactly, so two
+    names may differ only in case: pick such columns by position, or set
+    ``spark.sql.caseSensitive``.  The stored table keeps them in the array ``one_hot``.
+    """
     p = prepare(spark, root)
     return p.table.select("customerID", "split", "E", "T", "MonthlyCharges", "SeniorCitizen",
-                          "tenure", "one_hot")
+                          "tenure", *[F.get("one_hot", F.lit(i)).alias(name)
+                                      for i, name in enumerate(p.encoder.one_hot_columns)])
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -109,9 +109,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
-
-
-def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw subscriber export in CSV form with the declared schema."""
-    return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .schema(TELCO_CUSTOMERS).csv(path))
