@@ -137,18 +137,12 @@ def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Pr
     """Fit (once per session) the survival forest on the prepared train split."""
     prep = prepare(spark, root)
     key = f"{prep.path}|{n_trees}"
-    if key not in _FOREST or _FOREST[key][1].leaves.sparkSession is not spark:
+    if key not in _FOREST or _FOREST[key][1].nodes.sparkSession is not spark:
         names = survival_features(prep.encoder)
         train = prep.split("train").select("customerID", "T", "E",
                                            feature_vector(prep.encoder, names).alias("x"))
         model = fit_forest(train, F.col("x"), names, n_trees=n_trees)
-        path = f"{prep.path}/models/survival_forest"
-        spark.createDataFrame(model.splits.astype({"tree": "int32", "node": "int64",
-                                                   "feature": "int32", "bin": "int32"})
-                              if len(model.splits) else [],
-                              "tree int, node long, feature int, bin int, score double") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/splits")
-        model.leaves.write.mode("overwrite").parquet(f"{path}/leaves")
+        model.save(f"{prep.path}/models/survival_forest")
         _FOREST[key] = (prep, model)
     return _FOREST[key]
 
@@ -156,11 +150,13 @@ def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Pr
 def survival_forest_fit(spark: SparkSession, root: str) -> DataFrame:
     """Split table of the fitted forest: tree, node, feature name, threshold, log-rank score."""
     _, model = forest_model(spark, root)
-    rows = [(int(r.tree), int(r.node), model.feature_names[int(r.feature)],
-             float(model.thresholds[int(r.feature)][int(r.bin)]), float(r.score))
-            for r in model.splits.itertuples()]
-    return spark.createDataFrame(rows, "tree int, node long, feature string, threshold double, "
-                                       "log_rank double")
+    names = F.array(*map(F.lit, model.feature_names))
+    cuts = F.array(*[F.array(*map(F.lit, t)).cast("array<double>") for t in model.thresholds])
+    return model.nodes.where("feature is not null").select(
+        "tree", F.col("node").cast("long").alias("node"),
+        F.get(names, F.col("feature")).alias("feature"),
+        F.get(F.get(cuts, F.col("feature")), F.col("bin")).alias("threshold"),
+        F.col("score").alias("log_rank"))
 
 
 def forest_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -198,13 +194,12 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5,
                            seed: int = 42) -> DataFrame:
     """Mean and standard deviation of the forest's train C-index drop per shuffled feature.
 
-    Each (feature, repeat) shuffle moves the feature's values between customers
-    by joining two seeded rank orders (by customer id and by a hash); every
-    shuffle is a grouping column, so all of them are scored and evaluated in the
-    same passes.
+    Each repeat deals every customer a donor by joining two seeded rank orders (by customer id
+    and by a hash).  A feature is shuffled by taking it from the donor, so one copy of a row per
+    repeat serves all features.
     """
     from churnlab.functions.hashing import hash_rank_key
-    from churnlab.operators.forest import predict_risk
+    from churnlab.operators.forest import predict_risk, shuffled_risks
     from churnlab.operators.ordered import asc, row_numbers
     from churnlab.operators.survival_metrics import concordance
     prep, model = forest_model(spark, root)
@@ -213,22 +208,16 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 5,
         "customerID", "T", "E", feature_vector(prep.encoder, names).alias("x")))
     base_c = concordance(predict_risk(model, train, F.col("x"), ["T", "E"]), [],
                          score="risk").first()["c_index"]
-    p = len(names)
-    reps = train.withColumn("feature", F.explode(F.sequence(F.lit(0), F.lit(p - 1)))) \
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    receivers = row_numbers(reps, [asc("customerID")], ["feature", "repeat"], "_pos")
-    donors = row_numbers(
-        reps.withColumn("_h", hash_rank_key(seed, "permutation", F.concat_ws(
-            "#", F.col("feature").cast("string"), F.col("repeat").cast("string"),
-            F.col("customerID")))),
-        [asc("_h"), asc("customerID")], ["feature", "repeat"], "_pos").select(
-        "feature", "repeat", "_pos", F.get(F.col("x"), F.col("feature")).alias("_v"))
-    shuffled = materialize(receivers.join(donors, ["feature", "repeat", "_pos"]).select(
-        "customerID", "feature", "repeat", "T", "E",
-        F.transform("x", lambda e, i: F.when(i == F.col("feature"), F.col("_v"))
-                    .otherwise(e)).alias("x")))
-    scored = predict_risk(model, shuffled, F.col("x"), ["feature", "repeat", "T", "E"])
-    c = concordance(scored, ["feature", "repeat"], score="risk")
+    reps = train.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    receivers = row_numbers(reps, [asc("customerID")], ["repeat"], "_pos")
+    order = hash_rank_key(seed, "permutation", F.concat_ws(
+        "#", F.col("repeat").cast("string"), F.col("customerID")))
+    donors = row_numbers(reps.withColumn("_h", order), [asc("_h"), asc("customerID")],
+                         ["repeat"], "_pos").select("repeat", "_pos", F.col("x").alias("donor"))
+    scored = shuffled_risks(model, receivers.join(donors, ["repeat", "_pos"]), "x", "donor",
+                            ["repeat", "T", "E"])
+    c = concordance(scored.select("repeat", "T", "E", F.posexplode("risks").alias(
+        "feature", "risk")), ["feature", "repeat"], score="risk")
     drops = c.select("feature", (F.lit(base_c) - F.col("c_index")).alias("drop"))
     imp = drops.groupBy("feature").agg(F.avg("drop").alias("importance_mean"),
                                        F.stddev_pop("drop").alias("importance_std")).collect()
