@@ -21,7 +21,8 @@ from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, UPLIFT_MODEL
 from churnlab.session import input_name, output_dir
 from churnlab.sources.clean import dedupe_scores
 from churnlab.sources.tables import read_table
-from churnlab.plans.allocation import _by_class, _ranked, top_up_list
+from churnlab.plans.allocation import (SWEEP_BUDGETS, _by_class, _ranked, compare_methods,
+                                       scenario_table, sweep_table, top_up_list)
 
 
 def _top_up_with_candidates(spark, root, budget=DEFAULT_BUDGET, minimum=DEFAULT_MINIMUM):
@@ -290,10 +291,12 @@ def campaign_report(spark: SparkSession, root: str, budget: float = DEFAULT_BUDG
 
 def plan_campaign(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
                   model: str = UPLIFT_MODEL, budget: float = DEFAULT_BUDGET,
-                  minimum: int = DEFAULT_MINIMUM, write: bool = True) -> DataFrame:
+                  minimum: int = DEFAULT_MINIMUM, write: bool = True, sweep: bool = False,
+                  scenarios: bool = False, comparison: bool = False) -> DataFrame:
     """Exact contact list from delivered scores, written as the ranked CRM list.
 
-    Also writes the campaign report next to it.  Errors on a budget <= 0 or when
+    Also writes the campaign report next to it, and on request a budget ``sweep``, the
+    ``scenarios`` and a ``comparison`` of the methods at this budget.  Errors on a budget <= 0 or when
     there are no candidates.  When the segment minimums cannot be met, the greedy
     list is used with status 'greedy_fallback'.
     """
@@ -312,6 +315,14 @@ def plan_campaign(spark: SparkSession, root: str, run_id: str = UPLIFT_RUN,
         rep = spark.createDataFrame([tuple(row[f.name] for f in REPORT_SCHEMA.fields)],
                                     REPORT_SCHEMA)
         write_json_report(spark, rep, *base, "report")
+        if sweep:
+            write_json_report(spark, sweep_table(spark, cand, SWEEP_BUDGETS, minimum, ranked,
+                                                 by_class), *base, "sweep")
+        if scenarios:
+            write_json_report(spark, scenario_table(cand, budget), *base, "scenarios")
+        if comparison:
+            write_json_report(spark, compare_methods(spark, cand, budget, minimum, ranked,
+                                                     by_class), *base, "comparison")
     return lst
 
 
