@@ -195,7 +195,7 @@ def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) ->
     ship_package(docs.sparkSession)
     pairs = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda other: F.struct(
         F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    return packed_texts(docs).join(placed.hint("merge"), "doc") \
+    return packed_texts(docs).dropDuplicates(["doc"]).join(placed.hint("merge"), "doc") \
         .withColumn("pair", F.explode(pairs)) \
         .select("class", "pair.a", "pair.b", "doc", "packed") \
         .groupBy("class", "a", "b").applyInArrow(compare, "doc long, first long")
@@ -208,12 +208,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Two documents link when the Jaccard similarity of their sets of distinct ``words``-word
     shingles is at least ``similar`` percent; a component is named after its smallest key.  A text
     of fewer words is one shingle; null, empty and blank texts have none and link with nothing.
-    Keys are distinct; a row with a null key is left out.
+    Rows that repeat a key hold the same text and count as one; a row with a null key is left out.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")) \
         .where("doc is not null")
     index = materialize(_index(docs, similar, words))
-    sizes = index.select("doc", "size", "key")
+    sizes = materialize(index.select("doc", "size", "key").dropDuplicates(["doc"]))
     repeated = materialize(sizes.where("size > 0").groupBy("size", "key")
                            .agg(F.min("doc").alias("first"), F.count("*").alias("n"))
                            .where("n > 1").select("size", "key", "first"))

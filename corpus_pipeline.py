@@ -32,11 +32,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Near duplicates share at least 80 percent of their five-word shingles.
+    Near duplicates share at least 80 percent of their five-word shingles.  Of rows that repeat a
+    ``doc_id`` one is kept.
     """
     firsts = similar_groups(docs, similar=80, words=5).where("component_id = doc_id") \
         .select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
