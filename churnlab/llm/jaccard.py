@@ -63,7 +63,7 @@ def shingle_sets(texts: list[bytes], hasher: WordHasher, words: int = WORDS,
     for n in counts:
         h = hashes[start:start + n]
         start += n
-        if n > words:
+        if n >= words:
             size = n - words + 1
             yield np.unique(mix(sum(h[i:i + size] * weights[i] for i in range(words))))
         else:
