@@ -113,11 +113,14 @@ def find_phrases(phrases: Phrases, term: np.ndarray, count: np.ndarray, position
         row = np.repeat(rows, n)
         inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         start = position[np.repeat(begin[first], n) + inside] - np.repeat(offset, n)
+        possible_start = start >= -slack
+        row, start = row[possible_start], start[possible_start]
         for turn in range(1, phrases.terms.shape[1]):
             offset = rarest[row, turn]
-            lowest = at[possible[row], offset] << 32 | np.maximum(start + offset - slack, 0)
+            list_start, expected = at[possible[row], offset] << 32, start + offset
+            lowest = list_start | np.maximum(expected - slack, 0)
             near = np.minimum(np.searchsorted(postings, lowest), len(postings) - 1)
-            ok = (postings[near] >= lowest) & (postings[near] <= lowest + 2 * slack)
+            ok = (postings[near] >= lowest) & (postings[near] <= list_start + expected + slack)
             ok |= turn >= phrases.length[possible[row]]
             row, start = row[ok], start[ok]
         windows.append(possible[row])
@@ -148,17 +151,18 @@ def search_index(index: DataFrame, phrases: Phrases, gap: int, slack: int = 0) -
                 if len(term):
                     window, start = find_phrases(phrases, term.view(np.uint64), count, position,
                                                  slack)
-                    doc = np.searchsorted(begin, start, "right") - 1
+                    doc = np.searchsorted(begin - slack, start, "right") - 1
                     open_at: dict[tuple[int, str], dict] = {}
                     for w, s, d in sorted(zip(window.tolist(), start.tolist(), doc.tolist()),
                                           key=lambda m: m[1]):
                         s -= int(begin[d])
+                        end = s + int(phrases.length[w])
                         for item in phrases.items[w]:
                             last = open_at.get((d, item))
                             if last and s <= last["end"]:
-                                last["end"] = max(last["end"], s + int(phrases.length[w]))
+                                last["end"] = max(last["end"], end)
                                 continue
-                            last = {"item": item, "start": s, "end": s + int(phrases.length[w])}
+                            last = {"item": item, "start": max(s, 0), "end": end}
                             open_at[d, item] = last
                             matches[d].append(last)
                 yield pa.RecordBatch.from_arrays(
