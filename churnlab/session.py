@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -95,6 +96,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+#: Folders that ``materialize`` wrote in this process, by the DataFrame that reads them.
+_WRITTEN: WeakKeyDictionary = WeakKeyDictionary()
+
+
 def materialize(df):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -105,4 +110,14 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/churnlab-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    _WRITTEN[written] = path
+    return written
+
+
+def discard(*tables) -> None:
+    """Delete tables that ``materialize`` returned, once nothing that is still to run reads them."""
+    for table in tables:
+        spark, path = table.sparkSession, _WRITTEN.pop(table)
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
