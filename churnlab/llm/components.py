@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.common import join_hot
-from churnlab.session import materialize
+from churnlab.session import discard, materialize
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -37,10 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = _with_least(both).where("v > u").select(F.col("v").alias("u"),
                                                          F.col("m").alias("v")).distinct()
         around = _with_least(larger)
-        now = materialize(around.select(F.explode(F.array(
+        linked = materialize(around.select(F.explode(F.array(
             F.struct(F.col("u"), F.col("m").alias("v")),
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
             .select("e.u", "e.v").where("u > v").distinct())
+        discard(now)
+        now = linked
     loops = edges.select(F.col(a).alias("u")).unionByName(edges.select(F.col(b).alias("u")))
     return loops.distinct().join(now.groupBy("u").agg(F.min("v").alias("v")), "u", "left") \
         .select(F.col("u").alias("node"), F.coalesce("v", "u").alias("component"))

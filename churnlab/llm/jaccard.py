@@ -7,9 +7,9 @@ segment signatures (the cheapest allocation: signatures of few documents are kep
 an indexed signature with every similar set.  Small sets use half the segments and index each
 segment's one-deletion neighbourhood as well.
 
-Documents connected through shared signatures form a class of candidates.  Classes are verified in
-blocks of bounded size, in which all pairs are compared exactly but only the links that hold the
-block's groups together are returned.
+Documents connected through shared signatures form a class of candidates.  Classes are cut by set size
+into blocks of bounded size.  Only blocks whose sizes are near enough for a link meet; all their pairs
+are compared exactly, but only the links that hold the groups together are returned.
 """
 
 from __future__ import annotations
@@ -26,17 +26,20 @@ from pyspark.sql import functions as F
 from churnlab.llm.common import join_hot, map_arrow, packed_texts, read_corpus, slices
 from churnlab.llm.components import connected_components
 from churnlab.llm.hashing import WordHasher, byte_table, mix
-from churnlab.session import materialize, ship_package
+from churnlab.session import discard, materialize, ship_package
 
 #: Least similarity in percent, and words of a shingle.
 SIMILAR, WORDS = 85, 4
 SPACE = b" \t\n\r\x0b\x0c"
-#: Sizes grow by this factor from band to band.
+#: Sizes grow by this factor from band to band, or by more where the threshold links sets that differ
+#: more in size.
 BAND = 1.5
 #: Sets up to this size use one-deletion neighbourhoods.
 SMALL = 24
 #: Shingles, and documents, of one block of a candidate class.
 BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 400
+#: Blocks are cut where the set size has grown by this factor.
+STEP = 1.05
 #: Cells of the comparison matrix that are filled at once.
 CELLS = 8 << 20
 
@@ -47,10 +50,11 @@ def space_hasher() -> WordHasher:
     return WordHasher(byte_table(SPACE))
 
 
-def band_starts() -> np.ndarray:
-    starts = [1]
+def band_starts(similar: int = SIMILAR) -> np.ndarray:
+    """Least size of each band; sets that link are in the same band or in neighbouring ones."""
+    starts, factor = [1], max(BAND, 100 / similar)
     while starts[-1] < 1 << 40:
-        starts.append(max(starts[-1] + 1, int(starts[-1] * BAND)))
+        starts.append(max(starts[-1] + 1, int(starts[-1] * factor)))
     return np.array(starts)
 
 
@@ -93,7 +97,7 @@ def _index(docs: DataFrame, similar: int, words: int) -> DataFrame:
     """Per document: set size, set hash, and signatures for its own band and the next."""
 
     def index(batches):
-        hasher, starts = space_hasher(), band_starts()
+        hasher, starts = space_hasher(), band_starts(similar)
         known: set[tuple[int, int]] = set()
         for part in slices(batches, 1, 1 << 20):
             rows: list[tuple] = []
@@ -137,8 +141,10 @@ def _candidates(index: DataFrame, same: DataFrame) -> DataFrame:
     kept = firsts.withColumn("n", F.count("*").over(by_signature)).where("n > 1") \
         .withColumn("rank", F.row_number().over(docs.orderBy(F.desc("n"), "sig"))) \
         .where("rank > spare div 2").select("sig", "doc").distinct()
-    return kept.withColumn("first", F.min("doc").over(by_signature)).where("first < doc") \
-        .select("doc", "first").distinct()
+    pairs = materialize(kept.withColumn("first", F.min("doc").over(by_signature))
+                        .where("first < doc").select("doc", "first").distinct())
+    discard(firsts)
+    return pairs
 
 
 def links_within(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
@@ -170,16 +176,35 @@ def links_within(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
         label = least
 
 
-def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) -> DataFrame:
-    """Links (doc, first) that hold together each group of similar documents of a class.
+def _placed(classes: DataFrame, similar: int) -> DataFrame:
+    """``doc`` with the pairs of blocks (``class``, ``a``, ``b``) in which it is compared.
 
-    A class of k blocks is compared as k (k + 1) / 2 pairs of blocks, each a task's unit.
+    A class has few sizes when they are told apart by ``STEP``.  Runs of them form groups of about one
+    block; a group that holds more, as one size may be very common, is dealt over several blocks.
     """
-    blocks = classes.groupBy("class").agg(F.greatest(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS)).alias("k"))
-    placed = materialize(join_hot(classes, blocks, "class", F.col("doc"))
-                         .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("k")))
-                         .select("doc", "class", "block", "k"))
+    reach = int(np.log(100 / similar) / np.log(STEP)) + 1
+    sized = classes.withColumn("step", F.floor(F.log("size") / float(np.log(STEP))))
+    load = F.sum("size") / BLOCK_SHINGLES + F.count("*") / BLOCK_DOCS
+    before = Window.partitionBy("class").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    groups = sized.groupBy("class", "step").agg(load.alias("load")) \
+        .withColumn("group", F.floor(F.coalesce(F.sum("load").over(before), F.lit(0)))) \
+        .groupBy("class", "group").agg(F.min("step").alias("low"), F.max("step").alias("high"),
+                                       F.ceil(F.sum("load")).alias("blocks")) \
+        .groupBy("class").agg(F.collect_list(F.struct("group", "low", "high", "blocks"))
+                              .alias("groups"))
+    step, block = F.col("step"), lambda group, i: F.struct(group.alias("group"), i.alias("i"))
+    own = F.filter("groups", lambda g: step.between(g.low, g.high))[0]
+    near = F.filter("groups", lambda g: step.between(g.low - reach, g.high + reach))
+    others = F.flatten(F.transform(near, lambda g: F.transform(
+        F.sequence(F.lit(0).cast("long"), g.blocks - 1), lambda i: block(g.group, i))))
+    return join_hot(sized, groups, "class", F.col("doc")) \
+        .withColumn("own", block(own.group, F.pmod(F.xxhash64("doc"), own.blocks))) \
+        .withColumn("other", F.explode(others)) \
+        .select("doc", "class", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+
+
+def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) -> DataFrame:
+    """Links (doc, first) that hold together each group of similar documents of a class."""
 
     def compare(key, group):
         unpack = zstandard.ZstdDecompressor().decompress
@@ -193,11 +218,8 @@ def _verified(docs: DataFrame, classes: DataFrame, similar: int, words: int) ->
         return pa.table({"doc": doc[held], "first": doc[label[held]]})
 
     ship_package(docs.sparkSession)
-    pairs = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda other: F.struct(
-        F.least("block", other).alias("a"), F.greatest("block", other).alias("b")))
-    return packed_texts(docs).dropDuplicates(["doc"]).join(placed.hint("merge"), "doc") \
-        .withColumn("pair", F.explode(pairs)) \
-        .select("class", "pair.a", "pair.b", "doc", "packed") \
+    return packed_texts(docs).dropDuplicates(["doc"]) \
+        .join(_placed(classes, similar).hint("merge"), "doc") \
         .groupBy("class", "a", "b").applyInArrow(compare, "doc long, first long")
 
 
@@ -221,11 +243,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                 repeated.select(F.struct("size", "key").alias("set"), "first"),
                                 "set", F.col("doc"), "inner")
                        .where("first < doc").select("doc", "first"))
-    classes = connected_components(materialize(_candidates(index, same)))
-    classes = materialize(classes.select(F.col("node").alias("doc"),
-                                         F.col("component").alias("class"))
-                          .join(sizes.select("doc", "size"), "doc"))
+    candidates = _candidates(index, same)
+    discard(index, repeated)
+    classes = materialize(connected_components(candidates).select(
+        F.col("node").alias("doc"), F.col("component").alias("class"))
+        .join(sizes.select("doc", "size"), "doc"))
+    discard(candidates)
     links = materialize(_verified(docs, classes, similar, words)).unionByName(same)
+    discard(classes)
     groups = connected_components(links)
     return sizes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
         F.col("doc").alias(key), F.col("size").alias("n_shingles"),
