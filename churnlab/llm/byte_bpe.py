@@ -109,7 +109,12 @@ class Encoder:
         return b"".join(self.parts(text))
 
     def count(self, text: str) -> int:
-        return sum(map(len, self.parts(text))) // 4
+        """Number of ids, without putting them together."""
+        tokens, known = self.split(text), self.known
+        try:
+            return sum(map(len, map(known.__getitem__, tokens))) // 4
+        except KeyError:  # some pre-tokens are new
+            return sum(map(len, self.parts(text))) // 4
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], key: str = "doc_id",

@@ -8,6 +8,8 @@ updates the sums on the way to the root.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.byte_bpe import Encoder, sentencepiece_model
 from churnlab.llm.common import map_arrow, pieces, slices
 
-SEGMENT = 512
+SEGMENT = 128
 TREE = "struct<chars:array<int>,tokens:array<int>>"
 _ARROW_TREE = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
@@ -89,6 +91,12 @@ class SegmentTree:
         return text[:begin] + part + text[finish:], len(part)
 
 
+@lru_cache(1)
+def worker_encoder(model: bytes) -> Encoder:
+    """The worker's encoder, which keeps the pre-tokens it knows from task to task."""
+    return Encoder(model)
+
+
 def _counted(docs: DataFrame, vocabulary: list[bytes], step, columns: str) -> DataFrame:
     """Run ``step(encoder, row)`` on every row; ``columns`` describe what it adds to the key."""
     model = docs.sparkSession.sparkContext.broadcast(sentencepiece_model(vocabulary))
@@ -97,7 +105,7 @@ def _counted(docs: DataFrame, vocabulary: list[bytes], step, columns: str) -> Da
              ("n_encoded", pa.int64())]
 
     def run(batches):
-        encoder = Encoder(model.value)
+        encoder = worker_encoder(model.value)
         for part in slices(batches, 1, 1 << 20):
             done = [step(encoder, *row[1:]) for row in zip(*(c.to_pylist() for c in part.columns))]
             values = [pa.array(v, t) for v, (_, t) in zip(zip(*done), types)]
