@@ -38,6 +38,10 @@ BAND = 1.5
 SMALL = 24
 #: Shingles, and documents, of one block of a candidate class.
 BLOCK_SHINGLES, BLOCK_DOCS = 400_000, 400
+#: One more segment for every so many elements that similar sets may differ in.  These are enough to
+#: leave out all empty segments and those that hold only a common phrase, which would connect texts
+#: that have nothing else in common.
+SPARE = 4
 #: Blocks are cut where the set size has grown by this factor.
 STEP = 1.05
 #: Cells of the comparison matrix that are filled at once.
@@ -80,7 +84,7 @@ def signatures(shingles: np.ndarray, band: int, starts: np.ndarray, similar: int
     largest = int(starts[band + 1]) - 1
     differ = 2 * largest * (100 - similar) // (100 + similar)
     small = largest <= SMALL
-    spare = 0 if small else differ // 10 + 1
+    spare = 0 if small else differ // SPARE + 2
     segments = differ // 2 + 1 if small else differ + 1 + spare
     values = mix(shingles + np.uint64(band))
     segment = ((values >> np.uint64(33)) % np.uint64(segments)).astype(np.int64)
