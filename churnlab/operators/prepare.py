@@ -200,6 +200,32 @@ class FeatureEncoder:
         vocab = {c: sorted(v) for c, v in vocab.items()}
         return cls(med, modes, vocab)
 
+    def expressions(self) -> dict[str, Column]:
+        """Each feature, computed from the raw columns."""
+        out = {c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c)).cast("double"))
+               for c in NUMERIC_COLUMNS}
+        for c in CATEGORICAL_COLUMNS:
+            filled = F.coalesce(F.col(c), F.lit(self.modes.get(c)).cast("string"))
+            for lv in self.vocabulary.get(c, []):
+                out[f"{c}_{lv}"] = F.when(filled == F.lit(lv), 1.0).otherwise(0.0)
+        return out
+
+    def column_names(self) -> list[str]:
+        """Names for the one-hot columns of a table, where names may not differ in case alone.
+
+        The first of such names stays; later ones get a number.
+        """
+        out, taken = [], {c.lower() for c in self.one_hot_columns}
+        seen: set[str] = set()
+        for name in self.one_hot_columns:
+            new, n = name, 1
+            while new.lower() in seen or (n > 1 and new.lower() in taken):
+                n += 1
+                new = f"{name}_{n}"
+            seen.add(new.lower())
+            out.append(new)
+        return out
+
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """Imputed numerics as columns and the one-hot block as ``one_hot``.
 
@@ -207,14 +233,9 @@ class FeatureEncoder:
         resolves column names without case, so the block is one array column
         whose element names are :attr:`one_hot_columns`.
         """
-        nums = [F.coalesce(F.col(c).cast("double"),
-                           F.lit(self.medians.get(c)).cast("double")).alias(c)
-                for c in NUMERIC_COLUMNS]
-        hots = []
-        for c in CATEGORICAL_COLUMNS:
-            filled = F.coalesce(F.col(c), F.lit(self.modes.get(c)).cast("string"))
-            for lv in self.vocabulary.get(c, []):
-                hots.append(F.when(filled == F.lit(lv), 1.0).otherwise(0.0))
+        encoded = self.expressions()
+        nums = [encoded[c].alias(c) for c in NUMERIC_COLUMNS]
+        hots = [encoded[c] for c in self.one_hot_columns]
         block = F.array(*hots) if hots else F.array().cast("array<double>")
         return df.select(*keep, *nums, block.alias("one_hot"))
 

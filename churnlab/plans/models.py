@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from churnlab.operators.cox import CoxModel, breslow_baseline, fit_cox, summary_frame
 from churnlab.operators.forest import SurvivalForest, fit_forest, predict_chf, risk_and_survival
 from churnlab.operators.prepare import FeatureEncoder, ONE_HOT
+from churnlab.plans.model_store import keep_model
 from churnlab.plans.preparation import Prepared, prepare
-from churnlab.session import materialize, output_dir
+from churnlab.session import materialize, new_run_dir, output_dir
 from churnlab.sources.tables import NUMERIC_COLUMNS
 
 COX_PENALTY = 0.1
@@ -56,7 +57,9 @@ def cox_model(spark: SparkSession, root: str, penalty: float = COX_PENALTY) -> t
     kept = feature_vector(prep.encoder, model.features)
     model.baseline = breslow_baseline(model, prep.split("train"), kept)
     train.unpersist()
-    store_cox(spark, model, f"{prep.path}/models/cox")
+    path = new_run_dir(spark, "cox-model")
+    store_cox(spark, model, path)
+    keep_model(spark, root, "cox", path, model.features, prep.encoder)
     _COX[key] = (prep, model)
     return prep, model
 
@@ -111,11 +114,16 @@ def significant_hazards(spark: SparkSession, root: str, alpha: float = 0.05,
     return spark.createDataFrame(rows, "position int, feature string, hazard_ratio double, p double")
 
 
+def survival_from_risk(model: CoxModel, risk: Column, horizon: float = HORIZON) -> Column:
+    """Probability of staying beyond ``horizon`` months, kept within 0.01 and 0.99."""
+    h0 = model.cumulative_hazard_at(horizon)
+    return F.least(F.greatest(F.exp(-F.lit(h0) * risk), F.lit(0.01)), F.lit(0.99))
+
+
 def cox_scores(spark: SparkSession, root: str, horizon: float = HORIZON) -> DataFrame:
     prep, model = cox_model(spark, root)
     risk = model.partial_hazard(feature_vector(prep.encoder, model.features))
-    h0 = model.cumulative_hazard_at(horizon)
-    surv = F.least(F.greatest(F.exp(-F.lit(h0) * F.col("risk")), F.lit(0.01)), F.lit(0.99))
+    surv = survival_from_risk(model, F.col("risk"), horizon)
     return prep.table.select("customerID", "split", "E", "T", "MonthlyCharges", "SeniorCitizen",
                              "tenure", ONE_HOT, risk.alias("risk")).withColumn("survival_6m", surv)
 
@@ -142,7 +150,9 @@ def forest_model(spark: SparkSession, root: str, n_trees: int = 100) -> tuple[Pr
         train = prep.split("train").select("customerID", "T", "E",
                                            feature_vector(prep.encoder, names).alias("x"))
         model = fit_forest(train, F.col("x"), names, n_trees=n_trees)
-        model.save(f"{prep.path}/models/survival_forest")
+        path = new_run_dir(spark, "survival-forest")
+        model.save(path)
+        keep_model(spark, root, "survival_forest", path, names, prep.encoder)
         _FOREST[key] = (prep, model)
     return _FOREST[key]
 

@@ -14,7 +14,7 @@ from churnlab.operators.context import (baseline_churn as _baseline, context_fea
 from churnlab.plans.common import customers, input_signature
 from churnlab.session import output_dir
 from churnlab.sources.clean import ambiguous_customers, distinct_customers
-from churnlab.sources.tables import read_table
+from churnlab.sources.tables import CATEGORICAL_COLUMNS, read_table
 
 
 def survival_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +127,10 @@ def prepare(spark: SparkSession, root: str, seed: int = P.SPLIT_SEED,
     spark.createDataFrame(encoder.to_rows(),
                           "kind string, column string, text string, number double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{base}/encoder")
+    levels = [(name, c, lv) for name, (c, lv) in zip(encoder.column_names(), (
+        (c, lv) for c in CATEGORICAL_COLUMNS for lv in encoder.vocabulary[c]))]
+    spark.createDataFrame(levels, "name string, column string, level string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{base}/columns")
     table = encoder.transform(labelled, ["customerID", "split", "E", "T"])
     table.write.mode("overwrite").partitionBy("split").parquet(f"{base}/table")
     prepared = Prepared(spark, base, encoder, seed)
@@ -149,14 +153,14 @@ def manifest(spark: SparkSession, prepared: Prepared, raw: DataFrame) -> DataFra
 def prepare_customers(spark: SparkSession, root: str) -> DataFrame:
     """Validated, split, one-hot encoded model input (read back from its table).
 
-    Every level seen in train is a 0/1 column named column_level.  Levels compare exactly, so two
-    names may differ only in case: pick such columns by position, or set
-    ``spark.sql.caseSensitive``.  The stored table keeps them in the array ``one_hot``.
+    Every level seen in train is a 0/1 column named column_level.  Levels compare exactly, but names of
+    columns may not differ in case alone: the first of such levels keeps its name, later ones get a
+    number, and the table ``columns`` beside the prepared one tells which level a column stands for.
     """
     p = prepare(spark, root)
     return p.table.select("customerID", "split", "E", "T", "MonthlyCharges", "SeniorCitizen",
                           "tenure", *[F.get("one_hot", F.lit(i)).alias(name)
-                                      for i, name in enumerate(p.encoder.one_hot_columns)])
+                                      for i, name in enumerate(p.encoder.column_names())])
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from churnlab.operators import prepare as P
+from churnlab.plans import preparation
 from churnlab.sources.tables import TELCO_CUSTOMERS
 
 # The four-row subscriber fixture; one row has a missing tenure on purpose.
@@ -76,3 +77,16 @@ def test_split_counts_are_exact_and_stable(spark):
         got = {r["split"]: r["count"] for r in a.where(F.col("E") == e)
                .groupBy("split").count().collect()}
         assert got == P.split_counts(m)
+
+
+def test_prepared_customers_can_be_written(spark, data_dir, tmp_path):
+    """Levels that differ only in case become columns of their own in a default session."""
+    table = preparation.prepare_customers(spark, f"{data_dir}/sf0.01")
+    table.write.parquet(str(tmp_path / "table"))
+    back = spark.read.parquet(str(tmp_path / "table"))
+    assert back.columns == table.columns and len({c.lower() for c in back.columns}) == len(back.columns)
+    assert {"Contract_Month-to-month", "Contract_month-to-month_2"} <= set(back.columns)
+    prepared = preparation.prepare(spark, f"{data_dir}/sf0.01")
+    levels = {r.name: (r.column, r.level) for r in spark.read.parquet(f"{prepared.path}/columns").collect()}
+    assert levels["Contract_month-to-month_2"] == ("Contract", "month-to-month")
+    assert list(levels) == back.columns[7:]
