@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.session import ship_package
+from churnlab.session import materialize, ship_package
 
 ROWS_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 #: A place where a text can be cut without splitting a word or a token: before a blank or a
@@ -76,6 +76,18 @@ def join_hot(left: DataFrame, right: DataFrame, key: str, spread: Column,
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def one_row_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` (``key``, ``value``) with distinct keys: of rows that repeat one, the largest value stays.
+
+    Keys are mostly distinct already.  Then only the keys are shuffled, and ``rows`` is used as it is.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    merged = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.max(value).alias(value))
+    return rows.join(repeated, key, "left_anti").unionByName(merged)
+
+
 def packed_texts(docs: DataFrame) -> DataFrame:
     """``doc`` and its UTF-8 text compressed with zstandard, for joins that must move whole texts.
 

@@ -7,6 +7,8 @@ walls in between).  What the tables yield is merged and ranked by exact distance
 
 Cells are gathered in places of bounded size.  A place's candidates are held in memory while the
 queries that visit it stream past; a cell that holds more is split over several places.
+
+Queries far from most vectors can visit cells that hold too few.  They are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import map_arrow, read_corpus
+from churnlab.llm.common import map_arrow, one_row_per_key, read_corpus
 from churnlab.llm.hashing import mix
 from churnlab.session import materialize
 
@@ -144,46 +146,65 @@ def _search(rows: DataFrame, k: int) -> DataFrame:
     return map_arrow(rows, search, "query_id long, vec_id long, score double")
 
 
+def _placed(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """Candidates and, behind them, the queries that visit their part, in places of bounded size."""
+    split = materialize(index.groupBy("table", "part").count()
+                        .select("table", "part", F.expr(f"count div {PLACE} + 1").alias("n")))
+    both = index.join(split, ["table", "part"]).select(
+        "table", "part", F.pmod(F.xxhash64("id"), "n").alias("sub"), F.lit(0).alias("asks"),
+        "id", "vector", "cells").unionByName(asked.join(split, ["table", "part"]).select(
+            "table", "part", F.explode(F.expr("sequence(0L, n - 1)")).alias("sub"),
+            F.lit(1).alias("asks"), "id", "vector", "cells"))
+    return both.repartition("table", "part", "sub") \
+        .sortWithinPartitions("table", "part", "sub", "asks")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return found.distinct().withColumn("rank", F.row_number().over(order)) \
+        .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, probes: int = PROBES,
             tables: int = TABLES, projections: int = PROJECTIONS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (distance) of near vectors.
 
     Both inputs have the columns ``id`` (long) and ``vector`` (array of float).  The ``k`` nearest
-    of all vectors visited are returned, nearest first, ties by smaller id; a vector of the
-    query's id is not its neighbour.  Null and zero vectors, those with null or non-finite
+    of all vectors visited are returned (all vectors, if they are fewer), nearest first, ties by smaller
+    id; a vector of the query's id is not its neighbour.  Rows that repeat an id count as one.  Null and zero vectors, those with null or non-finite
     components, and those not of the commonest length take no part.
     """
     def usable(df):
         bad = F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-        return df.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")) \
-            .where("id is not null and vector is not null").where(~bad) \
-            .where(F.exists("vector", lambda v: v != 0))
+        return one_row_per_key(
+            df.select(F.col("id").cast("long"), F.col("vector").cast("array<float>"))
+            .where("id is not null and vector is not null").where(~bad)
+            .where(F.exists("vector", lambda v: v != 0)), "id", "vector")
 
     square = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v.cast("double") * v)
-    facts = usable(vectors).groupBy(F.size("vector").alias("n")) \
+    vectors, queries = usable(vectors), usable(queries)
+    facts = vectors.groupBy(F.size("vector").alias("n")) \
         .agg(F.count("*").alias("rows"), F.avg(square).alias("square")) \
         .orderBy(F.desc("rows"), "n").first()
     if facts is None:
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
     size = F.size("vector") == facts.n
+    vectors, queries = vectors.where(size), queries.where(size)
     grid = Grid.draw(facts.n, WIDTH * facts.square ** 0.5, tables, projections)
     parts = facts.rows // PLACE + 1
-    index = _spread(usable(vectors).where(size), grid, parts, None)
-    asked = _spread(usable(queries).where(size), grid, parts, probes)
-    split = materialize(index.groupBy("table", "part").count()
-                        .select("table", "part", F.expr(f"count div {PLACE} + 1").alias("n")))
-    both = index.join(split, ["table", "part"]).select(
-        "table", "part", F.pmod(F.xxhash64("id"), "n").alias("sub"), F.lit(0).alias("asks"),
-        "id", "vector", "cells").unionByName(asked.join(split, ["table", "part"]).select(
-            "table", "part", F.explode(F.expr("sequence(0L, n - 1)")).alias("sub"),
-            F.lit(1).alias("asks"), "id", "vector", "cells"))
-    placed = both.repartition("table", "part", "sub") \
-        .sortWithinPartitions("table", "part", "sub", "asks")
-    found = _search(placed, k).distinct()
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+    found = materialize(_best(_search(_placed(_spread(vectors, grid, parts, None),
+                                              _spread(queries, grid, parts, probes)), k), k))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = materialize(queries.join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    everywhere = F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))
+    row = lambda df, part: df.select(F.lit(0).alias("table"), part.alias("part"), "id", "vector",
+                                     F.array(F.lit(0).cast("long")).alias("cells"))
+    against_all = _placed(row(vectors, F.pmod(F.xxhash64("id"), F.lit(parts))), row(short, everywhere))
+    return found.join(short, found.query_id == short.id, "left_anti") \
+        .unionByName(_best(_search(against_all, k), k))
 
 
 def corpus_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

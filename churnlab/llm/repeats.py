@@ -1,17 +1,18 @@
 """Exact removal of long repeated byte strings, keeping each string's first occurrence.
 
-A byte is removed when a string of ``LEAST`` bytes over it also starts earlier in the corpus: when
-its longest previous factor has at least that length.  The suffixes of the corpus are sorted in
-buckets that keep equal strings together:
+A byte is removed when a string of ``LEAST`` bytes over it also starts earlier in the corpus: when it
+lies in a previous factor of at least that length.  The longest previous factor at a position is the
+longest string that starts there and also starts earlier.  In suffix order, the nearest suffixes before
+and after it that start earlier share most with it, so these two give its length.  The suffixes of the
+corpus are sorted in buckets that keep equal strings together:
 
 1. Every window of ``LEAST`` bytes is named after its anchor, the least hash of its ``ANCHOR``-byte
    parts.  Neighbouring windows mostly share one occurrence of it and travel as one run.  Anchors that occur
    once cannot repeat and are dropped.
-2. A run that equals an earlier run is a repeat as a whole.
-3. The bytes of the remaining runs are put in suffix order, bucket by bucket.  Suffixes that agree
-   on ``LEAST`` bytes are neighbours there, in order of position, so the previous smaller position
-   gives the earlier match.  Anchors of very many different runs are compared by window hashes
-   in the cluster instead, so that no bucket grows with the corpus.
+2. A run that equals an earlier run is a repeat as a whole, so copies do not crowd a bucket.
+3. The remaining runs are put in suffix order, bucket by bucket, and their longest previous factors are
+   removed.  Anchors of very many different runs are compared by window hashes in the cluster instead,
+   so that no bucket grows with the corpus.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlab.llm.common import join_hot, map_arrow, packed_texts, read_corpus, slices
+from churnlab.llm.common import (join_hot, map_arrow, one_row_per_key, packed_texts, read_corpus,
+                                 slices)
 from churnlab.llm.hashing import WindowHasher, mix
 from churnlab.session import materialize, ship_package
 
@@ -90,25 +92,87 @@ def _runs(docs: DataFrame) -> DataFrame:
     return map_arrow(docs, runs, "anchor long, span long, doc long, place long")
 
 
-def later_windows(data: np.ndarray, windows: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Marks the windows whose ``LEAST`` bytes also start at a window earlier in ``order``.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Where the nearest smaller value before each value stands; -1 where there is none.
 
-    Ranks of all suffixes by their first 8, 16, 32 and 64 bytes are found by doubling, and two
-    overlapping 64-byte ranks place a window by its first ``LEAST`` bytes.
+    Whatever lies between a value and its present candidate is larger than the value.  A candidate that
+    is larger too hands on its own, for all values at once.
     """
-    padded = np.concatenate([data, np.zeros(LEAST, np.uint8)]).astype(np.uint64)
-    word = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        word = word << np.uint64(8) | padded[i:i + len(data)]
-    rank = np.unique(word, return_inverse=True)[1].astype(np.uint64)
-    for reach in (8, 16, 32):
-        ahead = np.concatenate([rank[reach:], np.zeros(reach, np.uint64)])
-        rank = np.unique(rank << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
-    prefix = rank[windows] << np.uint64(32) | rank[windows + LEAST - 64]
-    suffixes = np.lexsort((order, prefix))
-    later = np.zeros(len(windows), bool)
-    later[suffixes[1:]] = prefix[suffixes[1:]] == prefix[suffixes[:-1]]
-    return later
+    values = np.append(values, -1)  # found at -1, and smaller than all
+    at = np.arange(-1, len(values) - 2)
+    open_ = np.flatnonzero(values[at] > values[:-1])
+    while len(open_):
+        at[open_] = at[at[open_]]
+        open_ = open_[values[at[open_]] > values[open_]]
+    return at
+
+
+class Suffixes:
+    """Order and common beginnings of the suffixes of ``data``, by their first 192 bytes.
+
+    No run is longer.  Suffixes are ranked by their first 8, 16, 32 and 64 bytes by doubling.
+    """
+
+    def __init__(self, data: np.ndarray):
+        self.size = len(data)
+        padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+        word = np.zeros(self.size, np.uint64)
+        for i in range(8):
+            word = word << np.uint64(8) | padded[i:i + self.size]
+        self.ranks = {8: word}
+        rank = np.unique(word, return_inverse=True)[1].astype(np.uint64)
+        for reach in (8, 16, 32):
+            ahead = np.concatenate([rank[reach:], np.zeros(reach, np.uint64)])[:self.size]
+            rank = np.unique(rank << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
+            self.ranks[2 * reach] = rank
+
+    def _rank(self, reach: int, at: np.ndarray) -> np.ndarray:
+        return self.ranks[reach][np.minimum(at, self.size - 1)]
+
+    def order(self, at: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """The order of the suffixes that start ``at`` these places; equal ones by ``ties``."""
+        return np.lexsort((ties, *(self._rank(64, at + i) for i in (128, 64, 0))))
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many first bytes the suffixes at ``a`` and at ``b`` share."""
+        length = np.zeros(len(a), np.int64)
+        for reach in (64, 64, 64, 32, 16, 8):
+            length += reach * (self._rank(reach, a + length) == self._rank(reach, b + length))
+        differ = self._rank(8, a + length) ^ self._rank(8, b + length)
+        for bits in (32, 16, 8):
+            same = differ >> np.uint64(64 - bits) == 0
+            length += bits // 8 * same
+            differ = np.where(same, differ << np.uint64(bits), differ)
+        return length
+
+
+def previous_factors(data: np.ndarray, windows: np.ndarray, ends: np.ndarray, place: np.ndarray,
+                     ) -> np.ndarray:
+    """Length of the longest previous factor at each of ``windows``; 0 where it is below ``LEAST``.
+
+    Windows start anywhere in ``data``, whose runs end at ``ends``; ``place`` is a window's rank in the
+    order of the corpus.  Matches end with their runs; the windows behind have factors of their own.
+    """
+    suffixes = Suffixes(data)
+    order = suffixes.order(windows, place)
+    at, end, place = windows[order], ends[order], place[order]
+    near = np.minimum(suffixes.common(at[1:], at[:-1]),
+                      np.minimum(end[1:] - at[1:], end[:-1] - at[:-1])) >= LEAST
+    # Only neighbours that share enough can match, so searches end where these groups do.
+    group = np.cumsum(np.append(True, ~near))
+    before = previous_smaller(group * len(at) + place)
+    after = len(at) - 1 - previous_smaller((group[-1] - group[::-1]) * len(at) + place[::-1])[::-1]
+    longest = np.zeros(len(at), np.int64)
+    for other in (before, after):
+        held = np.flatnonzero((other >= 0) & (other < len(at)))
+        held = held[group[other[held]] == group[held]]
+        match = other[held]
+        shared = np.minimum(suffixes.common(at[held], at[match]),
+                            np.minimum(end[held] - at[held], end[match] - at[match]))
+        longest[held] = np.maximum(longest[held], shared)
+    factors = np.empty(len(at), np.int64)
+    factors[order] = longest
+    return factors
 
 
 def _open_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -141,7 +205,7 @@ def _open_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _repeated_in_buckets(runs: DataFrame) -> DataFrame:
-    """Windows (doc, place) of ``runs`` that have an earlier match, by suffix order."""
+    """The longest previous factors in ``runs`` (doc, place), without those that lie in another."""
     total = runs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
 
@@ -149,21 +213,16 @@ def _repeated_in_buckets(runs: DataFrame) -> DataFrame:
         doc, place = (group.column(c).to_numpy() for c in ("doc", "place"))
         texts = group.column("data").to_pylist()
         at, n = place >> 8, place & 255
-        begin = np.cumsum([0] + [len(t) for t in texts[:-1]])
+        end = np.cumsum([len(t) for t in texts])
         inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        doc, at = np.repeat(doc, n), np.repeat(at, n) + inside
-        order = np.empty(len(doc), np.int64)
-        order[np.lexsort((at, doc))] = np.arange(len(doc))
-        later = later_windows(np.frombuffer(b"".join(texts), np.uint8),
-                              np.repeat(begin, n) + inside, order)
-        order = order[later].argsort()
-        doc, at = doc[later][order], at[later][order]
-        new = np.ones(len(doc), bool)  # neighbouring windows go on as one run
-        new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1) | (np.arange(1, len(at)) % 255
-                                                                      == 0)
-        first = np.flatnonzero(new)
-        count = np.diff(first, append=len(doc))
-        return pa.table({"doc": doc[first], "place": at[first] << 8 | count})
+        start = np.repeat(end - n - LEAST + 1, n) + inside
+        doc, at, end = np.repeat(doc, n), np.repeat(at, n) + inside, np.repeat(end, n)
+        rank = np.empty(len(doc), np.int64)
+        rank[np.lexsort((at, doc))] = np.arange(len(doc))
+        length = previous_factors(np.frombuffer(b"".join(texts), np.uint8), start, end, rank)
+        reached = np.where(inside > 0, np.roll(start + length, 1), 0)
+        new = (length > 0) & (start + length > reached)
+        return pa.table({"doc": doc[new], "place": at[new] << 8 | length[new] - LEAST + 1})
 
     ship_package(runs.sparkSession)
     return runs.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")) \
@@ -184,10 +243,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Earlier means a smaller key, or an earlier start in the same text.  Matches never cross
     documents and are judged on the texts as given.  What is kept may begin or end inside a
-    character.  Null texts are empty; rows with a null key are left out; keys are distinct.
+    character.  Null texts are empty; rows with a null key are left out; rows that repeat a key count as
+    one (of differing texts, the last in order).
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")) \
         .where("doc is not null")
+    docs = one_row_per_key(docs, "doc", "text")
     same = Window.partitionBy("anchor")
     shared = materialize(
         _runs(docs).withColumn("n", F.count("*").over(same)).where("n > 1 or span is null")
