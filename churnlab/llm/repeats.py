@@ -107,6 +107,15 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return at
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Ranks of ``keys`` from 0, equal for equal keys, in half the memory that keys take."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    ranks = np.zeros(len(keys), np.uint32)
+    ranks[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint32)
+    return ranks
+
+
 class Suffixes:
     """Order and common beginnings of the suffixes of ``data``, by their first 192 bytes.
 
@@ -115,16 +124,16 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray):
         self.size = len(data)
-        padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
         word = np.zeros(self.size, np.uint64)
         for i in range(8):
-            word = word << np.uint64(8) | padded[i:i + self.size]
-        self.ranks = {8: word}
-        rank = np.unique(word, return_inverse=True)[1].astype(np.uint64)
+            word <<= np.uint64(8)
+            word[:self.size - i] |= data[i:]
+        self.ranks = {8: dense_ranks(word)}
+        self.word = word
         for reach in (8, 16, 32):
-            ahead = np.concatenate([rank[reach:], np.zeros(reach, np.uint64)])[:self.size]
-            rank = np.unique(rank << np.uint64(32) | ahead, return_inverse=True)[1].astype(np.uint64)
-            self.ranks[2 * reach] = rank
+            key = self.ranks[reach].astype(np.uint64) << np.uint64(32)
+            key[:-reach] |= self.ranks[reach][reach:]
+            self.ranks[2 * reach] = dense_ranks(key)
 
     def _rank(self, reach: int, at: np.ndarray) -> np.ndarray:
         return self.ranks[reach][np.minimum(at, self.size - 1)]
@@ -138,7 +147,8 @@ class Suffixes:
         length = np.zeros(len(a), np.int64)
         for reach in (64, 64, 64, 32, 16, 8):
             length += reach * (self._rank(reach, a + length) == self._rank(reach, b + length))
-        differ = self._rank(8, a + length) ^ self._rank(8, b + length)
+        last = self.size - 1
+        differ = self.word[np.minimum(a + length, last)] ^ self.word[np.minimum(b + length, last)]
         for bits in (32, 16, 8):
             same = differ >> np.uint64(64 - bits) == 0
             length += bits // 8 * same
@@ -222,6 +232,8 @@ def _repeated_in_buckets(runs: DataFrame) -> DataFrame:
         length = previous_factors(np.frombuffer(b"".join(texts), np.uint8), start, end, rank)
         reached = np.where(inside > 0, np.roll(start + length, 1), 0)
         new = (length > 0) & (start + length > reached)
+        del group, texts
+        pa.default_memory_pool().release_unused()
         return pa.table({"doc": doc[new], "place": at[new] << 8 | length[new] - LEAST + 1})
 
     ship_package(runs.sparkSession)
