@@ -223,6 +223,32 @@ def row_numbers(df: DataFrame, sorts: list[Sort], groups: list[str] | None = Non
     return running_totals(df, sorts, None, groups, position, group_size, rows_per_bucket)
 
 
+def average_ranks(df: DataFrame, value: str, unique: str, out: str, groups: list[str] | None = None,
+                  chunk: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Ascending rank of the numeric ``value`` per group; ties get their mean rank, nulls none.
+
+    A run of equal values is averaged by its first and last position.  Positions are cut into chunks, so
+    a value that most rows share is spread over many tasks.  Only the first and the last value of a chunk
+    can run on in another; the positions of these few runs are put together and broadcast.
+    """
+    groups = groups or []
+    ranked = row_numbers(df.withColumn("_v", F.col(value) + F.lit(0.0)), [asc("_v"), asc(unique)],
+                         groups, "_p")
+    part = [*groups, "_chunk"]
+    run = Window.partitionBy(*part, "_v")
+    cut = ranked.withColumn("_chunk", F.floor((F.col("_p") - 1) / chunk)) \
+        .withColumn("_from", F.min("_p").over(run)).withColumn("_to", F.max("_p").over(run))
+    ends = F.struct("_p", "_v", "_from", "_to")
+    runs = cut.groupBy(*part).agg(F.array(F.min(ends), F.max(ends)).alias("_ends")) \
+        .select(*part, F.explode("_ends").alias("_e")).select(*part, "_e.*") \
+        .groupBy(*groups, "_v").agg(F.min("_from").alias("_first"), F.max("_to").alias("_last"),
+                                    F.countDistinct("_chunk").alias("_chunks")) \
+        .where("_chunks > 1").drop("_chunks")
+    whole = _with_totals(cut, F.broadcast(runs), [*groups, "_v"], "left")
+    mean = (F.coalesce("_first", "_from") + F.coalesce("_last", "_to")) / 2.0
+    return whole.select(*df.columns, F.when(F.col(value).isNotNull(), mean).alias(out))
+
+
 def dense_rank_desc(df: DataFrame, value: str, out: str, groups: list[str] | None = None,
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Dense rank of ``value`` with 1 for the highest; equal values share a rank.

@@ -1,8 +1,10 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from churnlab.operators.ordered import asc, dense_rank_desc, desc, row_numbers, running_totals
+from churnlab.operators.ordered import (asc, average_ranks, dense_rank_desc, desc, row_numbers,
+                                        running_totals)
 from churnlab.operators.quantiles import exact_quantiles
 
 
@@ -66,3 +68,17 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id string, v double")
     assert running_totals(df, [asc("v"), asc("id")], {"c": F.col("v")}).count() == 0
+
+
+@pytest.mark.parametrize("chunk", [7, 60, 10_000])
+def test_average_ranks_carry_ties_across_chunks(spark, chunk):
+    pdf, _ = _frame(spark)
+    pdf.loc[pdf["id"] > "c0100", "score"] = 0.0  # most rows share one value
+    pdf.loc[5, "score"] = -0.0
+    rows = [(i, g, None if i == "c0007" else s) for i, g, s in
+            pdf[["id", "g", "score"]].itertuples(index=False, name=None)]
+    pdf.loc[7, "score"] = np.nan
+    df = spark.createDataFrame(rows, "id string, g string, score double")
+    got = average_ranks(df, "score", "id", "rank", ["g"], chunk).toPandas().set_index("id")["rank"]
+    want = pdf.assign(rank=pdf.groupby("g")["score"].rank()).set_index("id")["rank"]
+    assert np.allclose(got.astype(float).loc[want.index], want, equal_nan=True)
