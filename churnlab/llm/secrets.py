@@ -26,7 +26,9 @@ RULES: dict[str, tuple[str, int, int]] = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
-    "jwt": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
+    # Each run of token characters is tried once, from its start, so long runs take linear time.
+    "jwt": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{11,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8})"
+            r"[A-Za-z0-9_-]*?eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 FINDINGS = "array<struct<kind:string,start:int,end:int>>"

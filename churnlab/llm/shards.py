@@ -27,8 +27,9 @@ def interleave(rows: DataFrame, n_shards: int, key: str = "doc_id", source: str
     Shard counts differ by one at most, and each source's share of any shard is within a few rows
     of its share of the corpus.  A null source is a source of its own.  ``rows`` must hold few
     and small columns, as they are shuffled twice; ``key`` and the other columns break ties.
-    Equal rows are interchangeable.  An empty table gives an empty result.
+    Equal rows are interchangeable.  Columns ``shard`` and ``slot`` of ``rows`` are replaced.  An empty table gives an empty result.
     """
+    rows = rows.drop("shard", "slot")
     total = rows.count()
     cells = max(1, math.isqrt(total))
     mine = [c for c in rows.columns]

@@ -166,6 +166,12 @@ def _stream_records(stream: io.BufferedIOBase, wanted, payload: bool) -> Iterato
                 left -= len(over)
 
 
+def _has_headers(head: bytes) -> bool:
+    """Whether the beginning of a record holds all its headers, those of HTTP included."""
+    top, end, block = head.partition(b"\r\n\r\n")
+    return bool(end) and (b"application/http" not in top or b"\r\n\r\n" in block)
+
+
 def _skipping_records(data: io.BufferedReader, wanted, payload: bool) -> Iterator[dict]:
     """Records of archives whose members state their length: unwanted ones stay packed."""
     while len(top := data.read(_MEMBER.size)) == _MEMBER.size:
@@ -173,7 +179,7 @@ def _skipping_records(data: io.BufferedReader, wanted, payload: bool) -> Iterato
         inflate = zlib.decompressobj(-15)
         packed = data.read(min(length, 2048))
         head, read = inflate.decompress(packed), len(packed)
-        while head.count(b"\r\n\r\n") < 2 and len(head) < 1 << 16 and read < length:
+        while not _has_headers(head) and read < length:
             packed = data.read(min(length - read, 1 << 16))
             head, read = head + inflate.decompress(packed), read + len(packed)
         top, _, block = head.partition(b"\r\n\r\n")
