@@ -1,8 +1,14 @@
 """Work that grows with the tables is split into parts that one task can hold."""
 
+from churnlab.operators.ordered import asc, with_range_bucket
 from churnlab.operators.survival_metrics import concordance
 
 
+def test_a_million_rows_are_ranked_in_several_ranges(spark):
+    _, ranges = with_range_bucket(spark.range(1_200_000), [asc("id")])
+    assert ranges == 3
+
+
 def test_scores_are_computed_once_for_their_concordance(spark):
     scored = spark.sparkContext.accumulator(0)
 
