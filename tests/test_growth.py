@@ -2,6 +2,8 @@
 
 from churnlab.operators.ordered import asc, with_range_bucket
 from churnlab.operators.survival_metrics import concordance
+from churnlab.plans.uplift import causal_table
+from churnlab.sources.tables import CAMPAIGN_CONTACTS
 
 
 def test_a_million_rows_are_ranked_in_several_ranges(spark):
@@ -9,6 +11,13 @@ def test_a_million_rows_are_ranked_in_several_ranges(spark):
     assert ranges == 3
 
 
+def test_customers_are_not_broadcast_to_their_contacts(spark):
+    contacts = spark.createDataFrame([], CAMPAIGN_CONTACTS)
+    customers = spark.createDataFrame([("c1", 5)], "customerID string, tenure int")
+    plan = causal_table(contacts, customers)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_scores_are_computed_once_for_their_concordance(spark):
     scored = spark.sparkContext.accumulator(0)
 
