@@ -1,5 +1,10 @@
 """Work that grows with the tables is split into parts that one task can hold."""
 
+import random
+
+from pyspark.sql import functions as F
+
+from churnlab.operators import learners as L
 from churnlab.operators.ordered import asc, with_range_bucket
 from churnlab.operators.survival_metrics import concordance
 from churnlab.plans.uplift import causal_table
@@ -18,6 +23,19 @@ def test_customers_are_not_broadcast_to_their_contacts(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_value_model_is_the_same_from_rows_with_equal_features_put_together(spark):
+    draw = random.Random(5)
+    made_up = [([float(draw.randrange(2)) for _ in range(4)], draw.random()) for _ in range(400)]
+    train = spark.createDataFrame([(x, 90 * x[0] + 40 * x[1] * x[2] + 10 * noise)
+                                   for x, noise in made_up], "x array<double>, label double")
+    settings = L.BoostingSettings(max_iter=8, step_size=0.3, max_depth=3)
+    vectors = train.withColumn("features", L.vec("x"))
+    whole = L.clv_regressor(settings).fit(vectors)
+    shared = L.fit_clv(train, settings=settings)
+    both = shared.transform(whole.transform(vectors).withColumnRenamed("prediction", "p"))
+    assert both.agg(F.max(F.abs(F.col("p") - F.col("prediction")))).first()[0] < 1e-9
+
+
 def test_scores_are_computed_once_for_their_concordance(spark):
     scored = spark.sparkContext.accumulator(0)
 
