@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from churnlab.operators.allocate import (MONEY, SEGMENT_NAMES, check_budget, class_order,
                                          greedy_order, greedy_select, optimal_allocate,
-                                         profitable, roi_metrics, segment_top_up,
-                                         solve_knapsack)
+                                         roi_metrics, segment_top_up, solve_knapsack,
+                                         within_reach)
 from churnlab.operators.ordered import asc, desc, running_totals
 from churnlab.operators.quantiles import quantile_values
 from churnlab.plans.common import (DEFAULT_BUDGET, DEFAULT_MINIMUM, candidates,
@@ -136,7 +136,7 @@ def _sweep(spark: SparkSession, cand: DataFrame, budgets: list[float], minimum:
                  F.sum(F.when(inside, F.col("incremental_value"))).alias(f"g{i}")]
         aggs += [F.count_if(inside & (F.col("tenure_segment") == s)).alias(f"n{i}_{s}")
                  for s in SEGMENT_NAMES]
-    g = ranked.agg(*aggs).first()
+    g = ranked.where(F.col("cumulative_cost") <= max(budgets)).agg(*aggs).first()
     rows = []
     for i, b in enumerate(budgets):
         cost = float(g[f"t{i}"] or 0.0)
@@ -245,7 +245,7 @@ def scenario_tables(cand: DataFrame, budgets: list[float]) -> DataFrame:
         F.count(F.lit(1)).alias("candidates"), F.avg("tau_hat").alias("mean_uplift"),
         F.avg("incremental_value").alias("mean_value"))
     ranked = running_totals(
-        profitable(stacked), [desc("bang_per_buck"), asc("customerID")],
+        materialize(within_reach(stacked, max(budgets), ["scenario"])), [desc("bang_per_buck"), asc("customerID")],
         {"cumulative_cost": F.col("treatment_cost").cast(MONEY)}, groups=["scenario"])
     aggs = []
     for i, b in enumerate(budgets):

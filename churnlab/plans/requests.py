@@ -141,7 +141,8 @@ def process_budget_requests(spark: SparkSession, root: str, write: bool = True)
             sel = parts[0].select(*cols)
             for p in parts[1:]:
                 sel = sel.unionByName(p.select(*cols))
-            sel = sel.withColumn("_ratio", F.col("incremental_value") / F.col("treatment_cost"))
+            sel = materialize(sel.withColumn(
+                "_ratio", F.col("incremental_value") / F.col("treatment_cost")))
             sel = dense_rank_desc(sel, "_ratio", "priority_score", ["request_id"]).withColumn(
                 "treatment_recommendation", F.lit("target"))
             _write(sel.select("request_id", *CRM_COLUMNS), "target_lists")

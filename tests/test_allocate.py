@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators.allocate import (class_order, greedy_allocate, greedy_order,
                                          optimal_allocate, roi_metrics, segment_top_up,
-                                         solve_knapsack)
+                                         solve_knapsack, within_reach)
 
 # Hand fixture: baseline churn 0.30 everywhere; cost follows the value segment.
 ROWS = [("a", 600.0, 0.05, "long", 5.0), ("b", 500.0, 0.04, "long", 5.0),
@@ -36,6 +36,15 @@ def test_greedy_takes_the_ratio_prefix(spark):
     assert _ids(sel) == ["a"] and abs(_net(sel) - 25) < 1e-9
 
 
+def test_rows_beyond_the_budget_are_not_ranked(spark):
+    cands = _cands(spark, [(f"c{i:04d}", 500.0, 0.02 + i % 97 / 1000, "long", 5.0)
+                           for i in range(2000)]).withColumn("scenario", F.lit("base"))
+    near = within_reach(cands, 100, ["scenario"])
+    first = [sorted(greedy_order(c).where("cumulative_cost <= 100")
+                    .select("customerID", "position", "cumulative_cost").collect()) for c in (cands, near)]
+    assert first[0] == first[1] and len(first[0]) == 20 and near.count() < 100
+
+
 def test_exact_with_one_per_segment(spark):
     sel = optimal_allocate(_cands(spark), 23, minimum=1)
     assert _ids(sel) == ["a", "c", "e"] and abs(_net(sel) - 55) < 1e-9
