@@ -29,6 +29,10 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: Byte b is written as the character FIRST_CHAR + b; none of these is white space.
 FIRST_CHAR = 0x100
 _SHIFTED = {b: FIRST_CHAR + b for b in range(256)}
+#: A character that no piece holds, so nothing merges across it.
+APART = chr(FIRST_CHAR + 256)
+#: What follows a blank that may belong to the white space before it.
+NO_WORD = regex.compile(r"\s|\Z").match
 #: Distinct pre-tokens that a worker remembers, and the longest one it remembers.
 REMEMBERED, LONGEST = 500_000, 40
 
@@ -87,6 +91,7 @@ class Encoder:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, int] = {}
 
     def _encode(self, tokens: list[str]) -> list[bytes]:
         encode = self.model.encode  # one by one: encoding a list starts threads for every call
@@ -108,13 +113,37 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         return b"".join(self.parts(text))
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the number of ids of each word with a blank before it, encoding all in one call."""
+        tokens = [self.split(f" {w}") for w in words]
+        chars = APART.join([t.encode().decode("latin-1") for ts in tokens for t in ts])
+        ids, unknown = self.model.encode(chars.translate(_SHIFTED)), self.model.unk_id()
+        ends = [-1, *(i for i, n in enumerate(ids) if n == unknown), len(ids)]
+        start = 0
+        for word, ts in zip(words, tokens):
+            end = start + len(ts)
+            self.words[word] = ends[end] - ends[start] - len(ts)
+            start = end
+
     def count(self, text: str) -> int:
-        """Number of ids, without putting them together."""
-        tokens, known = self.split(text), self.known
-        try:
-            return sum(map(len, map(known.__getitem__, tokens))) // 4
-        except KeyError:  # some pre-tokens are new
+        """Number of ids, without putting them together.
+
+        A pre-token has a blank only at its start, so the words between single blanks are counted each
+        by itself, which needs no search for pre-tokens in words that are known.
+        """
+        first, *words = text.split(" ")
+        new = [w for w in set(words) if w not in self.words]
+        if any(map(NO_WORD, new)):
             return sum(map(len, self.parts(text))) // 4
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words, new = {}, list(set(words))
+        if new:
+            self._learn(new)
+        n = sum(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST:
+                del self.words[word]
+        return n + sum(map(len, self.parts(first))) // 4 if first else n
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], key: str = "doc_id",

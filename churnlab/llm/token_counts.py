@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +37,13 @@ class SegmentTree:
     def over(cls, segments: list[tuple[int, int]]) -> SegmentTree:
         """A tree over (characters, tokens) of each segment."""
         leaves = 1 << max(0, (len(segments) - 1).bit_length())
-        rows = np.zeros((2, 2 * leaves), np.int64)
-        rows[:, leaves:leaves + len(segments)] = np.array(segments).reshape(-1, 2).T
+        chars, tokens = [0] * (2 * leaves), [0] * (2 * leaves)
+        for i, (c, n) in enumerate(segments, start=leaves):
+            chars[i], tokens[i] = c, n
         for i in range(leaves - 1, 0, -1):
-            rows[:, i] = rows[:, 2 * i] + rows[:, 2 * i + 1]
-        return cls(*rows.tolist())
+            chars[i] = chars[2 * i] + chars[2 * i + 1]
+            tokens[i] = tokens[2 * i] + tokens[2 * i + 1]
+        return cls(chars, tokens)
 
     def segment_at(self, place: int) -> tuple[int, int]:
         """The segment that holds the character at ``place`` (or the last one), and its start."""
